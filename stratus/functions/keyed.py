@@ -55,12 +55,13 @@ def with_neighbours(
     b = df.withColumn("__b", bucket)
     w = Window.partitionBy(*keys, "__b").orderBy(*order)
     inner = b
-    for c in carry + order:
+    fields = list(dict.fromkeys(order + carry))
+    for c in fields:
         inner = inner.withColumn(f"__p_{c}", F.lag(c).over(w)).withColumn(f"__n_{c}", F.lead(c).over(w))
     inner = inner.withColumn("__first", F.row_number().over(w) == 1).withColumn(
         "__last", F.lead(F.lit(1)).over(w).isNull()
     )
-    vals = [F.col(c) for c in order + carry]
+    vals = [F.col(c) for c in fields]
     edge = b.groupBy(*keys, "__b").agg(
         F.min(F.struct(*vals)).alias("__lo"), F.max(F.struct(*vals)).alias("__hi")
     )

@@ -93,12 +93,14 @@ def usable_responses(responses: DataFrame) -> DataFrame:
     return with_reply_status(responses).where(F.col("usable"))
 
 
-def flatten_observations(responses: DataFrame, processed_at: datetime | str | Column) -> DataFrame:
+def flatten_observations(
+    responses: DataFrame, processed_at: datetime | str | Column, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """One flat, typed observation record per usable reply, repeats kept.
 
     Missing keys, JSON nulls and non-object parents give NULL; only the first ``weather`` item
     is read; epoch seconds become UTC timestamps with 0 as NULL while ``dt`` keeps 0; the whole
-    reply stays in ``raw_response``.
+    reply stays in ``raw_response``. Response columns named in ``keep`` are carried in front.
     """
     if isinstance(processed_at, Column):
         p = processed_at
@@ -107,7 +109,7 @@ def flatten_observations(responses: DataFrame, processed_at: datetime | str | Co
     df = usable_responses(responses)
     v = F.col("__v")
     fields = {name: _reply_value(v, path, typ) for name, path, typ in REPLY_PATHS}
-    cols = [
+    cols = [F.col(c) for c in keep] + [
         F.col("job_id"),
         F.col("location_name"),
         F.col("lat").cast("double").alias("latitude"),
