@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import schemas
+from stratus.plans import collection, loading, reports
 from stratus.plans.defaults import COLLECTION_RUN
 from stratus.session import fresh_work_dir
 from stratus.sources import tables as T
@@ -51,3 +52,16 @@ def stream_collect(spark: SparkSession, root: str, processed_at: str = COLLECTIO
     work = fresh_work_dir(spark, "collect-stream")
     S.stream_collect(spark, table_files(root, "responses"), f"{work}/collected", f"{work}/checkpoint", processed_at)
     return S.collected_store(spark, T.staged(spark, root), f"{work}/collected").select(*schemas.COLLECTED_COLUMNS)
+
+
+# What each stream has produced once every file is processed, as SQL over the tables.
+INGEST_STREAM_SQL = f"SELECT {loading._OBS} FROM {loading._CONV} c WHERE reject_column IS NULL"
+STREAM_LATEST_CONDITIONS_SQL = reports.LATEST_CONDITIONS_SQL
+STREAM_CONDITION_COUNTS_HOURLY_SQL = """
+SELECT CAST(time_bucket(INTERVAL 1 HOUR, api_timestamp) AS TIMESTAMP) AS window_start, weather_main, COUNT(*) AS readings
+FROM readings WHERE api_timestamp IS NOT NULL GROUP BY 1, 2
+"""
+STREAM_JOB_STATUS_SQL = """
+SELECT status, COUNT(*) AS jobs FROM (SELECT job_id, arg_max(status, seq) AS status FROM ledger GROUP BY job_id) GROUP BY status
+"""
+STREAM_COLLECT_SQL = collection.COLLECT_OBSERVATIONS_SQL
