@@ -119,8 +119,12 @@ def fetch_observations(
 
 def collection_stats(responses: DataFrame) -> DataFrame:
     """Processed, failed and queued counts per worker, plus a total row (worker_id NULL)."""
-    r = with_reply_status(responses)
-    per_worker = r.groupBy("worker_id").agg(
+    return collection_stats_of(with_reply_status(responses))
+
+
+def collection_stats_of(status: DataFrame) -> DataFrame:
+    """:func:`collection_stats` from a frame that already has ``usable`` per fetch."""
+    per_worker = status.groupBy("worker_id").agg(
         F.count_if(F.col("usable")).alias("processed"),
         F.count_if(~F.col("usable")).alias("failed"),
         F.count_distinct(F.when(F.col("usable"), F.col("job_id"))).alias("queued"),

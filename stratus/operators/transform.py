@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus import schemas
+from stratus.functions.partitioning import spread
 from stratus.functions.text import convert_to
 from stratus.functions.time import epoch_seconds_to_ts
 
@@ -71,8 +72,9 @@ def with_reply_status(responses: DataFrame) -> DataFrame:
     A reply is usable when the fetch had no error, the body is one JSON object and ``cod`` is
     absent or 200 (as number or text).
     """
-    v = parsed_reply(F.col("body"))
-    df = responses.withColumn("__v", v)
+    # The reply is parsed once, inside a one-element explode: a filter on the parsed value
+    # cannot be pushed beneath the generator, so it is never re-parsed for the filter.
+    df = spread(responses).select("*", F.explode(F.array(parsed_reply(F.col("body")))).alias("__v"))
     cod_text = F.try_variant_get(F.col("__v"), "$.cod", "string")
     cod_num = F.try_variant_get(F.col("__v"), "$.cod", "double")
     cod_ok = cod_text.isNull() | (cod_num == F.lit(200.0))
@@ -93,28 +95,22 @@ def usable_responses(responses: DataFrame) -> DataFrame:
     return with_reply_status(responses).where(F.col("usable"))
 
 
-def flatten_observations(
-    responses: DataFrame, processed_at: datetime | str | Column, keep: tuple[str, ...] = ()
-) -> DataFrame:
-    """One flat, typed observation record per usable reply, repeats kept.
-
-    Missing keys, JSON nulls and non-object parents give NULL; only the first ``weather`` item
-    is read; epoch seconds become UTC timestamps with 0 as NULL while ``dt`` keeps 0; the whole
-    reply stays in ``raw_response``. Response columns named in ``keep`` are carried in front.
-    """
+def _processed_at(processed_at: datetime | str | Column) -> Column:
     if isinstance(processed_at, Column):
-        p = processed_at
-    else:
-        p = F.lit(str(processed_at)).try_cast(T.TimestampNTZType())
-    df = usable_responses(responses)
+        return processed_at
+    return F.lit(str(processed_at)).try_cast(T.TimestampNTZType())
+
+
+def observation_columns(processed_at: datetime | str | Column) -> list[Column]:
+    """The flat record's columns, computed from a status frame's parsed reply ``__v``."""
     v = F.col("__v")
     fields = {name: _reply_value(v, path, typ) for name, path, typ in REPLY_PATHS}
-    cols = [F.col(c) for c in keep] + [
+    cols = [
         F.col("job_id"),
         F.col("location_name"),
         F.col("lat").cast("double").alias("latitude"),
         F.col("lon").cast("double").alias("longitude"),
-        p.alias("processed_at"),
+        _processed_at(processed_at).alias("processed_at"),
         F.col("worker_id").cast("bigint").alias("worker_id"),
     ]
     for name in schemas.OBSERVATION_COLUMNS[5:-1]:
@@ -125,7 +121,35 @@ def flatten_observations(
         else:
             cols.append(fields[name].alias(name))
     cols.append(F.col("body").alias("raw_response"))
-    return df.select(*cols)
+    return cols
+
+
+def flatten_observations(
+    responses: DataFrame, processed_at: datetime | str | Column, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """One flat, typed observation record per usable reply, repeats kept.
+
+    Missing keys, JSON nulls and non-object parents give NULL; only the first ``weather`` item
+    is read; epoch seconds become UTC timestamps with 0 as NULL while ``dt`` keeps 0; the whole
+    reply stays in ``raw_response``. Response columns named in ``keep`` are carried in front.
+    """
+    df = usable_responses(responses)
+    return df.select(*[F.col(c) for c in keep], *observation_columns(processed_at))
+
+
+def classify_responses(responses: DataFrame, processed_at: datetime | str | Column) -> DataFrame:
+    """Every fetch result with its outcome and, when usable, its flat record; parsed once.
+
+    Columns: ``fetched_at``, ``usable``, ``reason``, ``cod_text``, then the record columns
+    (NULL fields for unusable rows, which keep job_id, location_name and worker_id).
+    """
+    df = with_reply_status(responses)
+    return df.select("fetched_at", "usable", "reason", "cod_text", *observation_columns(processed_at))
+
+
+def quarantine_of(classified: DataFrame) -> DataFrame:
+    """The quarantine rows of a :func:`classify_responses` frame."""
+    return classified.where(~F.col("usable")).select("job_id", "location_name", "fetched_at", "reason", "cod_text")
 
 
 def reply_quarantine(responses: DataFrame) -> DataFrame:

@@ -164,8 +164,11 @@ def stream_collect(
     job wins whatever order the results arrived in.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(X.flatten_observations(batch, processed_at, keep=("fetched_at",)), target, batch_id)
-        write_batch(X.reply_quarantine(batch), f"{target}_failed", batch_id)
+        classified = X.classify_responses(batch, processed_at).persist()
+        usable = classified.where(F.col("usable")).select("fetched_at", *schemas.COLLECTED_COLUMNS)
+        write_batch(usable, target, batch_id)
+        write_batch(X.quarantine_of(classified), f"{target}_failed", batch_id)
+        classified.unpersist()
 
     run_available(file_stream(spark, source, schemas.RESPONSE_SCHEMA, max_files), checkpoint, handle)
 
