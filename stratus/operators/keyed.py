@@ -72,7 +72,7 @@ def update_documents(store: DataFrame, updates: DataFrame, on: str, upsert: bool
 def merge_upsert(target: DataFrame, source: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:
     """Row-level upsert: a matched key takes the winner's value in every target column."""
     shared = [c for c in target.columns if c in source.columns]
-    winners = pick_winners(source.select(*shared), key, order)
+    winners = pick_winners(source, key, order, shared)
     return apply_upsert(target, winners, key, shared, insert=True).select(*target.columns)
 
 
