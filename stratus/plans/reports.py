@@ -396,3 +396,8 @@ SELECT COALESCE(s.job_id, r.job_id) AS job_id, COALESCE(s.n, 0) AS staged_rows,
        CASE WHEN s.n > 0 AND r.n > 0 THEN 'both' WHEN s.n > 0 THEN 'staging_only' ELSE 'warehouse_only' END AS state
 FROM s FULL OUTER JOIN r ON s.job_id = r.job_id
 """
+
+
+def daily_report_text(spark: SparkSession, root: str, day: str = REPORT_DAY) -> DataFrame:
+    """The daily report as the text lines it is logged with (temperatures to one decimal)."""
+    return daily.insight_report_lines(daily.daily_insights(readings(spark, root), day))
