@@ -76,12 +76,15 @@ def merge_upsert(target: DataFrame, source: DataFrame, key: str, order: Sequence
     return apply_upsert(target, winners, key, shared, insert=True).select(*target.columns)
 
 
-def merge_stats(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+def merge_stats(target: DataFrame, source: DataFrame, key: str, rows_before: int | None = None) -> DataFrame:
     """Counts a row-level merge of ``source`` into ``target`` reports, from per-key counts.
 
     staging_rows: source rows; new_records: source keys absent from the target; total_records:
     rows after the merge; updated_records: staging_rows - new_records; duplicates_dropped:
     staging_rows - distinct source keys; status: skipped for an empty source.
+
+    ``target`` may be just the part of the table that can hold the source's keys (for a table
+    partitioned by a function of the key); ``rows_before`` then gives the whole table's count.
     """
     src = source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("s"))
     tgt = target.groupBy(key).agg(F.count(F.lit(1)).alias("t"))
@@ -96,7 +99,8 @@ def merge_stats(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
         F.col("staging_rows").cast("bigint"),
         F.col("new_records").cast("bigint"),
         (F.col("staging_rows") - F.col("new_records")).cast("bigint").alias("updated_records"),
-        (F.col("before") + F.col("new_records")).cast("bigint").alias("total_records"),
+        ((F.lit(rows_before) if rows_before is not None else F.col("before")) + F.col("new_records"))
+        .cast("bigint").alias("total_records"),
         (F.col("staging_rows") - F.col("src_keys")).cast("bigint").alias("duplicates_dropped"),
         F.when(F.col("staging_rows") > 0, "success").otherwise("skipped").alias("status"),
     )

@@ -122,3 +122,21 @@ def test_stream_job_status_ignores_arrival_order(spark, small):
 
     want = {r.status: r.n for r in job_status(led).groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == want
+
+
+def test_physical_lake_round_trip(spark, small):
+    store = TableStore(spark, fresh_work_dir(spark, "t-lake"))
+    store.copy_from(T.staged(spark, small), "staged")
+    store.copy_from(T.ledger(spark, small), "ledger")
+    result = operations.transfer_job(store, store.path("lake"), "2025-06-01 00:15:00")
+    from stratus.sources.lake import read_lake
+
+    lake = read_lake(spark, store.path("lake"))
+    assert lake.columns == schemas.lake_schema().fieldNames()
+    assert lake.count() == result.stats.first().exported_rows
+    assert {(r.year, r.month, r.day) for r in lake.select("year", "month", "day").distinct().collect()} == {(2025, 6, 1)}
+    target = TableStore(spark, fresh_work_dir(spark, "t-lake-load"))
+    loading.load_append_job(target, lake, "2025-06-01 06:00:00")
+    loaded = target.read("readings").count()
+    loading.load_append_job(target, read_lake(spark, store.path("lake")), "2025-06-01 07:00:00")
+    assert target.read("readings").count() == loaded > 0
