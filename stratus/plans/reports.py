@@ -142,10 +142,9 @@ ROLLING_WEEKLY_MEAN_SQL = """
 WITH d AS (SELECT location_name, CAST(api_timestamp AS DATE) AS day,
                   SUM(CAST(temperature AS DECIMAL(30,6))) AS s, COUNT(temperature) AS n
            FROM readings WHERE api_timestamp IS NOT NULL GROUP BY 1, 2)
-SELECT a.location_name, a.day, CAST(a.s AS DOUBLE) / a.n AS daily_mean,
-       CAST(SUM(b.s) AS DOUBLE) / SUM(b.n) AS trailing_7d_mean, COUNT(*) AS trailing_days
-FROM d a JOIN d b ON a.location_name IS NOT DISTINCT FROM b.location_name AND b.day BETWEEN a.day - 6 AND a.day
-GROUP BY a.location_name, a.day, a.s, a.n
+SELECT location_name, day, CAST(s AS DOUBLE) / n AS daily_mean,
+       CAST(SUM(s) OVER w AS DOUBLE) / SUM(n) OVER w AS trailing_7d_mean, COUNT(*) OVER w AS trailing_days
+FROM d WINDOW w AS (PARTITION BY location_name ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
 """
 
 
@@ -354,11 +353,12 @@ def hourly_coverage(
 
 HOURLY_COVERAGE_SQL = f"""
 WITH names AS (SELECT DISTINCT name AS location_name FROM locations),
-days AS (SELECT CAST(generate_series AS DATE) AS day FROM generate_series(TIMESTAMP '2025-03-01', TIMESTAMP '2025-05-31', INTERVAL 1 DAY)),
+grid AS (SELECT location_name, CAST(unnest(generate_series(TIMESTAMP '2025-03-01', TIMESTAMP '2025-05-31', INTERVAL 1 DAY)) AS DATE) AS day
+         FROM names),
 h AS (SELECT location_name, {_JOB_HOUR} AS jh FROM readings),
 c AS (SELECT location_name, CAST(jh AS DATE) AS day, COUNT(DISTINCT jh) AS n FROM h WHERE jh IS NOT NULL GROUP BY 1, 2)
-SELECT n.location_name, d.day, COALESCE(c.n, 0) AS hours_covered, 24 - COALESCE(c.n, 0) AS hours_missing
-FROM names n CROSS JOIN days d LEFT JOIN c ON c.location_name = n.location_name AND c.day = d.day
+SELECT g.location_name, g.day, COALESCE(c.n, 0) AS hours_covered, 24 - COALESCE(c.n, 0) AS hours_missing
+FROM grid g LEFT JOIN c ON c.location_name = g.location_name AND c.day = g.day
 """
 
 
@@ -370,12 +370,12 @@ def outage_periods(
 
 OUTAGE_PERIODS_SQL = f"""
 WITH names AS (SELECT DISTINCT name AS location_name FROM locations),
-hrs AS (SELECT range AS i FROM range(0, 2208)),
 have AS (SELECT DISTINCT location_name,
                 CAST((epoch(jh) - epoch(TIMESTAMP '2025-03-01 00:00:00')) / 3600 AS BIGINT) AS i
          FROM (SELECT location_name, {_JOB_HOUR} AS jh FROM readings) WHERE jh IS NOT NULL),
-miss AS (SELECT n.location_name, h.i FROM names n CROSS JOIN hrs h
-         WHERE NOT EXISTS (SELECT 1 FROM have WHERE have.location_name = n.location_name AND have.i = h.i)),
+grid AS (SELECT location_name, unnest(range(0, 2208)) AS i FROM names),
+miss AS (SELECT g.location_name, g.i FROM grid g
+         WHERE NOT EXISTS (SELECT 1 FROM have WHERE have.location_name = g.location_name AND have.i = g.i)),
 g AS (SELECT location_name, i, i - ROW_NUMBER() OVER (PARTITION BY location_name ORDER BY i) AS grp FROM miss)
 SELECT location_name, TIMESTAMP '2025-03-01 00:00:00' + to_hours(CAST(MIN(i) AS BIGINT)) AS gap_start,
        TIMESTAMP '2025-03-01 00:00:00' + to_hours(CAST(MAX(i) + 1 AS BIGINT)) AS gap_end, COUNT(*) AS hours
