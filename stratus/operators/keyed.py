@@ -23,6 +23,16 @@ def append_documents(store: DataFrame, docs: DataFrame) -> DataFrame:
     return store.unionByName(docs, allowMissingColumns=True)
 
 
+def filter_documents(store: DataFrame, predicate: Column) -> DataFrame:
+    """Documents matching ``predicate``; a NULL predicate result does not match."""
+    return store.where(F.coalesce(predicate, F.lit(False)))
+
+
+def select_pending(store: DataFrame, keys: DataFrame, key: str = "job_id") -> DataFrame:
+    """Documents whose key is among ``keys`` (a semi-join: keys repeated or not, each document once)."""
+    return store.join(keys.select(key), key, "left_semi")
+
+
 def pick_winners(source: DataFrame, key: str, order: Sequence[str | Column], columns: Sequence[str] | None = None) -> DataFrame:
     """One source row per non-NULL key: the largest ``order`` tuple (NULL lowest)."""
     return latest_per_key(source.where(F.col(key).isNotNull()), [key], order, columns)

@@ -92,7 +92,9 @@ def export_rows(staged: DataFrame, waiting_keys: DataFrame, run_time: str) -> Da
     from stratus.functions.time import ntz
     from stratus.operators.transform import drop_internal_columns, format_timestamps
 
-    rows = drop_internal_columns(staged.join(waiting_keys.select("job_id").distinct(), "job_id", "left_semi"))
+    from stratus.operators.keyed import select_pending
+
+    rows = drop_internal_columns(select_pending(staged, waiting_keys.select("job_id").distinct()))
     rows = format_timestamps(rows.select(*schemas.OBSERVATION_COLUMNS))
     r = ntz(run_time)
     return rows.select(

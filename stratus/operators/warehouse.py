@@ -216,7 +216,11 @@ def table_counts(spark, tables: dict[str, DataFrame | None]) -> DataFrame:
     return out
 
 
+def rain_last_hour_value():
+    """The ``rain.1h`` amount of a reading from its stored reply; NULL when absent or not JSON."""
+    return F.try_variant_get(F.try_parse_json(F.col("raw_response")), "$.rain['1h']", "double")
+
+
 def rain_last_hour(readings: DataFrame) -> DataFrame:
-    """The ``rain.1h`` amount of every reading, read from its stored reply (NULL when absent)."""
-    v = F.try_parse_json(F.col("raw_response"))
-    return readings.select("job_id", F.try_variant_get(v, "$.rain['1h']", "double").alias("rain_1h"))
+    """Every reading's job key and its ``rain.1h`` amount."""
+    return readings.select("job_id", rain_last_hour_value().alias("rain_1h"))

@@ -7,7 +7,6 @@ the job there and return what it produced, so source tables are never modified.
 
 from __future__ import annotations
 
-import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +21,9 @@ from stratus.plans.defaults import (
 )
 from stratus.session import fresh_work_dir
 from stratus.sources import tables as T
+from stratus.sources.lake import export_partitioned
 from stratus.sources.store import TableStore
 
-LAKE_PARTITIONS = ["year", "month", "day", "run"]
 
 
 def job_status(spark: SparkSession, root: str) -> DataFrame:
@@ -183,20 +182,9 @@ class TransferResult:
     stats: DataFrame
 
 
-def _run_label(run_time: str) -> str:
-    return _dt.datetime.fromisoformat(run_time).strftime("%Y%m%d_%H%M%S")
-
-
 def write_lake(rows: DataFrame, lake_root: str, run_time: str, extra_partitions: list[str] | None = None) -> str:
-    """Write lake rows under year=YYYY/month=MM/day=DD/run=<run>; a rerun replaces its own run."""
-    r = _dt.datetime.fromisoformat(run_time)
-    out = rows.drop("year", "month", "day").withColumns({
-        "year": F.lit(f"{r.year:04d}"), "month": F.lit(f"{r.month:02d}"), "day": F.lit(f"{r.day:02d}"),
-        "run": F.lit(_run_label(run_time)),
-    })
-    parts = LAKE_PARTITIONS + (extra_partitions or [])
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(lake_root))
-    return f"{lake_root}/year={r.year:04d}/month={r.month:02d}/day={r.day:02d}/run={_run_label(run_time)}"
+    """Write one export run's rows to the lake (see :func:`export_partitioned`)."""
+    return export_partitioned(rows, lake_root, run_time, extra_partitions)
 
 
 def read_lake_run(spark: SparkSession, run_path: str) -> DataFrame:

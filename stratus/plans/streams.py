@@ -7,7 +7,6 @@ stream until everything available is processed, and returns the resulting table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stratus import schemas
 from stratus.plans import collection, loading, reports

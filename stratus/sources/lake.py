@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,3 +29,32 @@ def read_lake(spark: SparkSession, lake_root: str) -> DataFrame:
         want = "string" if name in text else typ.simpleString()
         cols.append((F.col(name) if name in df.columns else F.lit(None)).cast(want).alias(name))
     return df.select(*cols)
+
+
+def read_partition(spark: SparkSession, lake_root: str, day: str) -> DataFrame:
+    """Lake rows of one export day; the filter prunes every other day's folders unread."""
+    d = _dt.date.fromisoformat(day)
+    lake = read_lake(spark, lake_root)
+    return lake.where((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
+
+
+LAKE_PARTITIONS = ["year", "month", "day", "run"]
+
+
+def export_partitioned(
+    rows: DataFrame, lake_root: str, run_time: str, extra_partitions: list[str] | None = None
+) -> str:
+    """Write rows under ``year=YYYY/month=MM/day=DD/run=yyyyMMdd_HHmmss`` of the run time.
+
+    Partition values keep their zero padding. Dynamic partition overwrite makes a rerun of the
+    same run replace only its own folder; no rows means no files. Returns the run's folder.
+    """
+    r = _dt.datetime.fromisoformat(run_time)
+    run = r.strftime("%Y%m%d_%H%M%S")
+    out = rows.drop("year", "month", "day").withColumns({
+        "year": F.lit(f"{r.year:04d}"), "month": F.lit(f"{r.month:02d}"), "day": F.lit(f"{r.day:02d}"),
+        "run": F.lit(run),
+    })
+    parts = LAKE_PARTITIONS + (extra_partitions or [])
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(lake_root)
+    return f"{lake_root}/year={r.year:04d}/month={r.month:02d}/day={r.day:02d}/run={run}"

@@ -1,6 +1,5 @@
 """Append-once loads, keyed merges, export runs and stream restarts on a private store."""
 
-import datetime as dt
 import os
 
 from pyspark.sql import functions as F
