@@ -17,3 +17,13 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def rebalanced(df: DataFrame, *columns: str) -> DataFrame:
+    """Ask adaptive execution to size output partitions before a write.
+
+    Small partitions are merged and oversized ones split (also when ``columns`` holds a hot
+    value), so a write produces files of a sensible size at any scale; with ``columns``, rows
+    of one table partition are gathered into few files.
+    """
+    return df.hint("rebalance", *columns)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import schemas
+from stratus.functions.partitioning import rebalanced
 
 
 def read_lake(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -56,5 +57,5 @@ def export_partitioned(
         "run": F.lit(run),
     })
     parts = LAKE_PARTITIONS + (extra_partitions or [])
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(lake_root)
+    rebalanced(out, *(extra_partitions or [])).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(lake_root)
     return f"{lake_root}/year={r.year:04d}/month={r.month:02d}/day={r.day:02d}/run={run}"

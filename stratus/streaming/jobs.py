@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratus import schemas
+from stratus.functions.partitioning import rebalanced
 from stratus.functions.keyed import latest_per_key
 from stratus.operators import keyed as K
 from stratus.operators import lake as LK
@@ -31,7 +32,7 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's rows into its own folder; a retry of the batch replaces it."""
-    df.write.mode("overwrite").parquet(_batch_path(root, batch_id))
+    rebalanced(df).write.mode("overwrite").parquet(_batch_path(root, batch_id))
 
 
 def run_available(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
