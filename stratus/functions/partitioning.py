@@ -13,10 +13,12 @@ def spread(df: DataFrame) -> DataFrame:
     round-robin to that number; an input with at least that many splits (any large table)
     passes through without a shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the input as it is
+        return df
+    return df.repartition(target) if current < target else df
 
 
 def rebalanced(df: DataFrame, *columns: str) -> DataFrame:

@@ -38,14 +38,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this setting must name storage every executor can reach. Only a local-mode
     session without the setting gets a private folder of its own, as in tests.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect: the setting must come with the session
+        sc = None
+    root = sc.getCheckpointDir() if sc is not None else None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
+        if root and sc is not None:
             sc.setCheckpointDir(root)
     if not root:
-        if not sc.master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stratus jobs")
         root = tempfile.mkdtemp(prefix="stratus-")
         sc.setCheckpointDir(root)

@@ -139,3 +139,36 @@ def test_physical_lake_round_trip(spark, small):
     loaded = target.read("readings").count()
     loading.load_append_job(target, read_lake(spark, store.path("lake")), "2025-06-01 07:00:00")
     assert target.read("readings").count() == loaded > 0
+
+
+def test_stream_collect_picks_latest_fetch_whatever_the_arrival_order(spark, small):
+    from stratus.plans import collection
+
+    work = fresh_work_dir(spark, "t-collect-stream")
+    resp = T.responses(spark, small)
+    split_into_files(spark, resp.orderBy(F.desc("fetched_at")), f"{work}/src", 3)
+    S.stream_collect(spark, f"{work}/src/*", f"{work}/log", f"{work}/ckpt", "2025-06-01 00:00:00", max_files=1)
+    S.stream_collect(spark, f"{work}/src/*", f"{work}/log", f"{work}/ckpt", "2025-06-01 00:00:00")  # restart
+    got = S.collected_store(spark, T.staged(spark, small), f"{work}/log").select(*schemas.COLLECTED_COLUMNS)
+    store = TableStore(spark, fresh_work_dir(spark, "t-collect-batch"))
+    store.copy_from(T.staged(spark, small), "staged")
+    collection.collect_job(store, resp, "2025-06-01 00:00:00")
+    want = store.read("staged").select(*schemas.COLLECTED_COLUMNS)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    failed = spark.read.parquet(f"{work}/log_failed").count()
+    assert failed == collection.X.reply_quarantine(resp).count()
+
+
+def test_live_views_survive_restarts_and_late_rows(spark, small):
+    from stratus.operators.warehouse import latest_conditions
+
+    work = fresh_work_dir(spark, "t-live")
+    r = T.readings(spark, small)
+    split_into_files(spark, r.orderBy(F.desc("api_timestamp")), f"{work}/src", 3)
+    for _ in range(2):
+        S.stream_latest_conditions(spark, f"{work}/src/*", f"{work}/latest", f"{work}/ckpt1", max_files=1)
+        S.stream_condition_counts_hourly(spark, f"{work}/src/*", f"{work}/hourly", f"{work}/ckpt2", max_files=1)
+    got = sorted(map(tuple, spark.read.parquet(f"{work}/latest").collect()), key=str)
+    assert got == sorted(map(tuple, latest_conditions(r).collect()), key=str)
+    hourly = {(x.window_start, x.weather_main): x.readings for x in spark.read.parquet(f"{work}/hourly").collect()}
+    assert sum(hourly.values()) == r.where(F.col("api_timestamp").isNotNull()).count()
