@@ -140,11 +140,11 @@ def flatten_observations(
 def classify_responses(responses: DataFrame, processed_at: datetime | str | Column) -> DataFrame:
     """Every fetch result with its outcome and, when usable, its flat record; parsed once.
 
-    Columns: ``fetched_at``, ``usable``, ``reason``, ``cod_text``, then the record columns
+    Columns: ``fetched_at``, ``usable``, ``reason``, ``cod_text``, ``error``, then the record columns
     (NULL fields for unusable rows, which keep job_id, location_name and worker_id).
     """
     df = with_reply_status(responses)
-    return df.select("fetched_at", "usable", "reason", "cod_text", *observation_columns(processed_at))
+    return df.select("fetched_at", "usable", "reason", "cod_text", "error", *observation_columns(processed_at))
 
 
 def quarantine_of(classified: DataFrame) -> DataFrame:
@@ -152,6 +152,14 @@ def quarantine_of(classified: DataFrame) -> DataFrame:
     return classified.where(~F.col("usable")).select("job_id", "location_name", "fetched_at", "reason", "cod_text")
 
 
+def failed_fetches(classified: DataFrame) -> DataFrame:
+    """Quarantine rows as stored: the reason plus the fetch's error text and reply body."""
+    return classified.where(~F.col("usable")).select(
+        "job_id", "location_name", "worker_id", "fetched_at", "reason", "cod_text", "error",
+        F.col("raw_response").alias("body"),
+    )
+
+
 def reply_quarantine(responses: DataFrame) -> DataFrame:
     """Fetch results that cannot become observations, each with the first failing reason."""
     return (

@@ -168,7 +168,7 @@ def stream_collect(
         classified = X.classify_responses(batch, processed_at).persist()
         usable = classified.where(F.col("usable")).select("fetched_at", *schemas.COLLECTED_COLUMNS)
         write_batch(usable, target, batch_id)
-        write_batch(X.quarantine_of(classified), f"{target}_failed", batch_id)
+        write_batch(X.failed_fetches(classified), f"{target}_failed", batch_id)
         classified.unpersist()
 
     run_available(file_stream(spark, source, schemas.RESPONSE_SCHEMA, max_files), checkpoint, handle)
