@@ -22,6 +22,11 @@ def epoch_seconds_to_ts(seconds: Column) -> Column:
     return F.timestamp_add("SECOND", F.nullif(seconds, F.lit(0)), F.expr(EPOCH_SQL))
 
 
+def utc_wall_time(instant: Column) -> Column:
+    """A zoned TIMESTAMP as the TIMESTAMP_NTZ of its UTC wall-clock time, whatever the session zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(EPOCH_SQL))
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds since the epoch of a TIMESTAMP_NTZ (fractions dropped)."""
     return F.timestamp_diff("SECOND", F.expr(EPOCH_SQL), ts)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stratus import schemas
 from stratus.functions.partitioning import rebalanced
+from stratus.functions.time import utc_wall_time
 
 
 def read_lake(spark: SparkSession, lake_root: str) -> DataFrame:
@@ -23,7 +24,7 @@ def read_lake(spark: SparkSession, lake_root: str) -> DataFrame:
     cols = [
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modification_time"),
+        utc_wall_time(F.col("_metadata.file_modification_time")).alias("file_modification_time"),
         F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"),
     ]
     for name, typ in schemas.OBSERVATION_FIELDS:

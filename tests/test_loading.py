@@ -172,3 +172,20 @@ def test_live_views_survive_restarts_and_late_rows(spark, small):
     assert got == sorted(map(tuple, latest_conditions(r).collect()), key=str)
     hourly = {(x.window_start, x.weather_main): x.readings for x in spark.read.parquet(f"{work}/hourly").collect()}
     assert sum(hourly.values()) == r.where(F.col("api_timestamp").isNotNull()).count()
+
+
+def test_export_rerun_after_crash_replaces_its_run(spark, small):
+    """A run that wrote its lake files but crashed before logging and purging is simply rerun."""
+    store = TableStore(spark, fresh_work_dir(spark, "t-crash"))
+    store.copy_from(T.staged(spark, small), "staged")
+    store.copy_from(T.ledger(spark, small), "ledger")
+    run = "2025-06-01 00:15:00"
+    ledger, staged = store.read("ledger", schemas.LEDGER_SCHEMA), store.read("staged", schemas.STAGED_SCHEMA)
+    plan = operations.export_plan(ledger, staged)
+    done = plan.where(F.col("outcome") == "exported")
+    want = sorted(map(tuple, LK.export_rows(staged, done, run).collect()), key=str)
+    operations.write_lake(LK.export_rows(staged, done, run), store.path("lake"), run)  # the crashed attempt
+    result = operations.transfer_job(store, store.path("lake"), run)
+    rows = operations.read_lake_run(spark, result.rows_path)
+    assert rows.count() == result.stats.first().exported_rows == len(want)
+    assert sorted(map(tuple, rows.collect()), key=str) == want
