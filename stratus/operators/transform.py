@@ -147,11 +147,6 @@ def classify_responses(responses: DataFrame, processed_at: datetime | str | Colu
     return df.select("fetched_at", "usable", "reason", "cod_text", "error", *observation_columns(processed_at))
 
 
-def quarantine_of(classified: DataFrame) -> DataFrame:
-    """The quarantine rows of a :func:`classify_responses` frame."""
-    return classified.where(~F.col("usable")).select("job_id", "location_name", "fetched_at", "reason", "cod_text")
-
-
 def failed_fetches(classified: DataFrame) -> DataFrame:
     """Quarantine rows as stored: the reason plus the fetch's error text and reply body."""
     return classified.where(~F.col("usable")).select(

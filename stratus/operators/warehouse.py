@@ -219,8 +219,3 @@ def table_counts(spark, tables: dict[str, DataFrame | None]) -> DataFrame:
 def rain_last_hour_value():
     """The ``rain.1h`` amount of a reading from its stored reply; NULL when absent or not JSON."""
     return F.try_variant_get(F.try_parse_json(F.col("raw_response")), "$.rain['1h']", "double")
-
-
-def rain_last_hour(readings: DataFrame) -> DataFrame:
-    """Every reading's job key and its ``rain.1h`` amount."""
-    return readings.select("job_id", rain_last_hour_value().alias("rain_1h"))

@@ -61,6 +61,13 @@ def test_row_level_merge_and_its_counts(spark):
     assert (empty.staging_rows, empty.new_records, empty.total_records, empty.status) == (0, 0, 3, "skipped")
 
 
+def test_filter_and_select_pending(spark):
+    s = store(spark)
+    assert sorted(r._id for r in K.filter_documents(s, s.job_id.isin("a")).collect()) == ["1", "2"]
+    keys = spark.createDataFrame([("a",), ("a",), ("zz",)], "job_id string")
+    assert sorted(r._id for r in K.select_pending(s, keys).collect()) == ["1", "2"]
+
+
 def test_append_keeps_everything(spark):
     docs = spark.createDataFrame([("a", 1.0, "extra")], "job_id string, temperature double, note string")
     out = K.append_documents(store(spark), docs)

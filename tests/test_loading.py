@@ -135,9 +135,9 @@ def test_physical_lake_round_trip(spark, small):
     assert lake.count() == result.stats.first().exported_rows
     assert {(r.year, r.month, r.day) for r in lake.select("year", "month", "day").distinct().collect()} == {(2025, 6, 1)}
     target = TableStore(spark, fresh_work_dir(spark, "t-lake-load"))
-    loading.load_append_job(target, lake, "2025-06-01 06:00:00")
+    loading.load_incremental(spark, store.path("lake"), target.root, "2025-06-01 06:00:00")
     loaded = target.read("readings").count()
-    loading.load_append_job(target, read_lake(spark, store.path("lake")), "2025-06-01 07:00:00")
+    loading.load_incremental(spark, store.path("lake"), target.root, "2025-06-01 07:00:00")
     assert target.read("readings").count() == loaded > 0
 
 
