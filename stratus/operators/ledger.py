@@ -222,3 +222,12 @@ def ledger_rows(outcomes: DataFrame, logged_at: str, first_seq: Column | int) ->
         else (first_seq + F.col("__pos")).cast("bigint").alias("seq"),
         "job_id", "status", ntz(logged_at).alias("logged_at"),
     )
+
+
+def stage_throughput_hourly(ledger: DataFrame) -> DataFrame:
+    """Per UTC hour and stage: ledger rows entering the stage and distinct jobs among them."""
+    from stratus.functions.time import hour_start
+
+    return ledger.groupBy(hour_start(F.col("logged_at")).alias("hour_start"), "status").agg(
+        F.count(F.lit(1)).alias("entries"), F.count_distinct("job_id").alias("jobs")
+    )

@@ -333,3 +333,15 @@ UNION ALL SELECT 'queue_upload_failed', COUNT(*) FILTER (WHERE status = 'export_
 UNION ALL SELECT 'staging_docs', COUNT(*) FROM staged
 UNION ALL SELECT 'warehouse_rows', COUNT(*) FROM readings
 """
+
+
+def stage_throughput_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs entering each ledger stage per hour, to size collection and export capacity."""
+    return L.stage_throughput_hourly(T.ledger(spark, root))
+
+
+STAGE_THROUGHPUT_HOURLY_SQL = """
+SELECT TIMESTAMP '1970-01-01' + to_seconds(CAST(floor(epoch_us(logged_at) / 3600000000.0) * 3600 AS BIGINT)) AS hour_start,
+       status, COUNT(*) AS entries, COUNT(DISTINCT job_id) AS jobs
+FROM ledger GROUP BY 1, 2
+"""
