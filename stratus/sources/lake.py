@@ -12,15 +12,14 @@ from stratus.functions.partitioning import rebalanced
 from stratus.functions.time import utc_wall_time
 
 
-def read_lake(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Rows of every Parquet file under ``lake_root`` in the lake-row layout.
+def read_lake(spark: SparkSession, lake_root: str, paths: list[str] | None = None) -> DataFrame:
+    """Rows of the Parquet files under ``lake_root`` (or just ``paths``) in the lake-row layout.
 
     File path, size and modification time come from Spark's per-file ``_metadata``, so loads
     can tell new and rewritten files apart; year/month/day come from the partition folders.
-    Filters on these columns prune whole files before any data is read.
     """
     text = {"processed_at", "api_timestamp", "sunrise", "sunset", "pressure", "humidity"}
-    df = spark.read.option("basePath", lake_root).parquet(lake_root)
+    df = spark.read.option("basePath", lake_root).parquet(*(paths or [lake_root]))
     cols = [
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_size").alias("file_size"),
@@ -60,3 +59,28 @@ def export_partitioned(
     parts = LAKE_PARTITIONS + (extra_partitions or [])
     rebalanced(out, *(extra_partitions or [])).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(lake_root)
     return f"{lake_root}/year={r.year:04d}/month={r.month:02d}/day={r.day:02d}/run={run}"
+
+
+def lake_files(spark: SparkSession, lake_root: str) -> DataFrame:
+    """(file_path, file_size, file_modification_time) of every Parquet file under ``lake_root``.
+
+    A distributed file listing: the binary-file source is asked for path, length and time
+    only, so no file content is read.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(lake_root)
+    )
+    return listing.select(
+        F.col("path").alias("file_path"),
+        F.col("length").alias("file_size"),
+        utc_wall_time(F.col("modificationTime")).alias("file_modification_time"),
+    )
+
+
+def pending_lake_files(spark: SparkSession, lake_root: str, manifest: DataFrame) -> DataFrame:
+    """Lake files whose (path, size, modification time) the manifest does not list."""
+    key = ["file_path", "file_size", "file_modification_time"]
+    return lake_files(spark, lake_root).join(manifest.select(*key).distinct(), key, "left_anti")

@@ -189,3 +189,15 @@ def test_export_rerun_after_crash_replaces_its_run(spark, small):
     rows = operations.read_lake_run(spark, result.rows_path)
     assert rows.count() == result.stats.first().exported_rows == len(want)
     assert sorted(map(tuple, rows.collect()), key=str) == want
+
+
+def test_listing_matches_row_file_identity(spark, small):
+    from stratus.sources.lake import lake_files, read_lake
+
+    store = TableStore(spark, fresh_work_dir(spark, "t-listing"))
+    store.copy_from(T.staged(spark, small), "staged")
+    store.copy_from(T.ledger(spark, small), "ledger")
+    operations.transfer_job(store, store.path("lake"), "2025-06-01 00:15:00")
+    listed = sorted(map(tuple, lake_files(spark, store.path("lake")).collect()))
+    from_rows = sorted(map(tuple, read_lake(spark, store.path("lake")).select(*LK.FILE_KEY).distinct().collect()))
+    assert listed == from_rows and listed
