@@ -3,7 +3,8 @@
 ``row_number()`` over an unpartitioned window moves every row to a single partition. Here the
 rows are range-partitioned by the order, each partition numbers its own rows, and a tiny table
 of per-partition counts (one row per partition, so its size is bounded by the partition count)
-turns local numbers into global positions.
+turns local numbers into global positions. The numbered rows are checkpointed once, so the
+counts and the rows they offset always come from the same materialised partitions.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ _LOCAL_BITS = 33
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add ``name`` = 1..n following ``order`` (which must be a total order for stable output)."""
-    sorted_df = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
+    from stratus.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    sorted_df = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     tagged = sorted_df.withColumn("__pid", F.shiftright(F.col("__mid"), _LOCAL_BITS)).withColumn(
         "__local", F.col("__mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
