@@ -161,11 +161,9 @@ def retry_distribution(responses: DataFrame) -> DataFrame:
 
 def quarantine_trend_daily(responses: DataFrame) -> DataFrame:
     """Per UTC fetch day and failure reason: unusable replies, all fetches of the day, and share."""
-    from pyspark.sql import Window as W
-
     r = with_reply_status(responses).withColumn("day", F.to_date("fetched_at"))
     counts = r.groupBy("day", "reason").agg(F.count(F.lit(1)).alias("n"))
-    w = W.partitionBy("day")
+    w = Window.partitionBy("day")
     out = counts.withColumn("fetches", F.sum("n").over(w)).where(F.col("reason").isNotNull())
     return out.select(
         "day", "reason", F.col("n").cast("bigint").alias("failures"), F.col("fetches").cast("bigint"),

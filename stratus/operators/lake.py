@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from stratus import schemas
 from stratus.functions.text import timestamp_from_text
-from stratus.operators.transform import conform_by_name, split_rejects
+from stratus.functions.time import ntz
+from stratus.operators.keyed import select_pending
+from stratus.operators.transform import conform_by_name, drop_internal_columns, format_timestamps, split_rejects
 
 FILE_KEY = ["file_path", "file_size", "file_modification_time"]
 
@@ -89,11 +91,6 @@ def export_rows(staged: DataFrame, waiting_keys: DataFrame, run_time: str) -> Da
     The store id and worker are dropped, timestamps printed as text, and year/month/day are the
     run's UTC date (not the observation date).
     """
-    from stratus.functions.time import ntz
-    from stratus.operators.transform import drop_internal_columns, format_timestamps
-
-    from stratus.operators.keyed import select_pending
-
     rows = drop_internal_columns(select_pending(staged, waiting_keys.select("job_id").distinct()))
     rows = format_timestamps(rows.select(*schemas.OBSERVATION_COLUMNS))
     r = ntz(run_time)

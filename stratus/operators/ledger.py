@@ -16,7 +16,7 @@ from stratus import schemas
 from stratus.functions.keyed import with_neighbours
 from stratus.functions.ranking import with_position
 from stratus.functions.stats import exact_mean
-from stratus.functions.time import hour_ceiling, ntz, seconds_between
+from stratus.functions.time import hour_ceiling, hour_start, ntz, seconds_between
 
 # Rows per neighbour-lookup block along ``seq``; bounds any window partition to this size.
 SEQ_BLOCK = 1_000_000
@@ -226,8 +226,6 @@ def ledger_rows(outcomes: DataFrame, logged_at: str, first_seq: Column | int) ->
 
 def stage_throughput_hourly(ledger: DataFrame) -> DataFrame:
     """Per UTC hour and stage: ledger rows entering the stage and distinct jobs among them."""
-    from stratus.functions.time import hour_start
-
     return ledger.groupBy(hour_start(F.col("logged_at")).alias("hour_start"), "status").agg(
         F.count(F.lit(1)).alias("entries"), F.count_distinct("job_id").alias("jobs")
     )

@@ -9,7 +9,7 @@ from stratus.operators import daily, history, warehouse
 from stratus.plans.defaults import (
     FORECAST_END, FORECAST_START, REPORT_DAY, SPAN_FIRST_DAY, SPAN_FIRST_HOUR, SPAN_HOURS, SPAN_LAST_DAY,
 )
-from stratus.sources.tables import locations, readings
+from stratus.sources.tables import locations, readings, staged
 
 
 def _mean(col: str) -> str:
@@ -384,8 +384,6 @@ FROM g GROUP BY location_name, grp HAVING COUNT(*) >= 6
 
 
 def staging_warehouse_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    from stratus.sources.tables import staged
-
     return warehouse.staging_warehouse_reconciliation(staged(spark, root), readings(spark, root))
 
 
