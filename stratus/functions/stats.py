@@ -2,7 +2,7 @@
 
 Means are computed from a decimal sum and a count. A decimal sum is exact, so the mean does not
 depend on how rows are split across tasks or in what order partial sums merge; the result is
-reproducible run to run and equal to an exact reference. ``scale`` is the number of decimals
+reproducible run to run and equal to the exact mean. ``scale`` is the number of decimals
 kept from each input value.
 """
 

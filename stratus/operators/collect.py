@@ -17,10 +17,6 @@ from stratus import schemas
 from stratus.functions.time import ntz
 from stratus.operators.transform import with_reply_status
 
-# Current-weather endpoint of the public weather service the jobs query.
-DEFAULT_ENDPOINT = "https://api.openweathermap.org/data/2.5/weather"
-
-
 def plan_jobs(locations: DataFrame, run_hours: Sequence[str | _dt.datetime]) -> DataFrame:
     """One job per location row and run hour, keyed ``yyyyMMdd_HH`` + ``_`` + name.
 
@@ -43,9 +39,10 @@ def hours_of_day(day: str) -> list[str]:
 
 
 class HttpFetcher:
-    """Fetch current weather for a job over HTTP; the API key never appears in errors."""
+    """Fetch current weather for a job over HTTP from ``endpoint`` (a current-weather URL taking
+    ``lat``, ``lon``, ``appid`` and ``units``); the API key never appears in errors."""
 
-    def __init__(self, api_key: str, endpoint: str = DEFAULT_ENDPOINT, units: str = "metric"):
+    def __init__(self, api_key: str, endpoint: str, units: str = "metric"):
         self.api_key = api_key
         self.endpoint = endpoint
         self.units = units
