@@ -101,3 +101,12 @@ def test_purge_removes_only_exported_jobs(spark):
     assert sorted(r._id for r in deleted.collect()) == ["1", "2"]
     nothing = ledger(spark, [("a", "staged")])
     assert L.purge_exported(nothing, staged)[0].count() == 5
+
+
+def test_merge_counts_for_two_overlapping_keys(spark):
+    target = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "job_id string, v double")
+    source = spark.createDataFrame([("b", 3.0), ("c", 4.0)], "job_id string, v double")
+    s = K.merge_stats(target, source, "job_id").first()
+    assert (s.staging_rows, s.new_records, s.updated_records, s.total_records) == (2, 1, 1, 3)
+    merged = sorted(map(tuple, K.merge_upsert(target, source, "job_id", ["v"]).collect()))
+    assert merged == [("a", 1.0), ("b", 3.0), ("c", 4.0)]
