@@ -16,6 +16,7 @@ from stratus.operators import lake as LK
 from stratus.operators import transform as X
 from stratus.operators.transform import split_rejects
 from stratus.operators.warehouse import LATEST_CONDITION_COLUMNS
+from stratus.sources.store import TableStore
 
 
 def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -46,8 +47,6 @@ def run_available(stream: DataFrame, checkpoint: str, handle: Callable[[DataFram
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All rows written by :func:`write_batch` under ``root`` (empty when nothing was written)."""
-    from stratus.sources.store import TableStore
-
     store = TableStore(spark, root)
     if not store.exists(""):
         return spark.createDataFrame([], schema)
@@ -80,6 +79,14 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     return read_batches(spark, target, schemas.OBSERVATION_SCHEMA)
 
 
+def ingest_reject_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Rejected rows per lake file and failing column over every batch ingested so far."""
+    store = TableStore(spark, f"{target}_rejects")
+    if not store.exists(""):
+        return LK.reject_counts(spark.createDataFrame([], "file_path string, reject_column string"))
+    return LK.reject_counts(spark.read.parquet(f"{target}_rejects"))
+
+
 def stream_latest_conditions(
     spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None
 ) -> None:

@@ -107,8 +107,10 @@ def test_ingest_stream_survives_restarts(spark, small):
         S.ingest_stream(spark, src + "/*", f"{work}/out", f"{work}/ckpt", max_files=1)
     S.ingest_stream(spark, src + "/*", f"{work}/out", f"{work}/ckpt")  # a restart with nothing new
     got = sorted(map(tuple, S.read_ingested(spark, f"{work}/out").collect()), key=str)
-    good, _ = LK.accepted_and_rejected(lake)
+    good, bad = LK.accepted_and_rejected(lake)
     assert got == sorted(map(tuple, good.collect()), key=str)
+    rejected = S.ingest_reject_counts(spark, f"{work}/out").agg(F.sum("rows")).first()[0] or 0
+    assert rejected == bad.count()
 
 
 def test_stream_job_status_ignores_arrival_order(spark, small):
