@@ -27,13 +27,20 @@ def utc_wall_time(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(EPOCH_SQL))
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """Whole seconds since the epoch of a TIMESTAMP_NTZ (fractions dropped)."""
-    return F.timestamp_diff("SECOND", F.expr(EPOCH_SQL), ts)
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since the epoch of a TIMESTAMP_NTZ, from its calendar fields.
+
+    Built from date, hour, minute and second fields rather than ``timestampdiff``, whose
+    result for a wall-clock time inside the session zone's daylight-saving gap is shifted.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    whole = days * F.lit(86400) + F.hour(ts).cast("bigint") * F.lit(3600) + F.minute(ts).cast("bigint") * F.lit(60)
+    return whole * F.lit(1_000_000) + (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint")
 
 
-def epoch_micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_SQL), ts)
+def epoch_seconds(ts: Column) -> Column:
+    """Whole seconds since the epoch of a TIMESTAMP_NTZ (fractions dropped)."""
+    return F.floor(epoch_micros(ts) / F.lit(1_000_000)).cast("bigint")
 
 
 def floor_to_seconds(ts: Column, step_seconds: int) -> Column:
@@ -60,7 +67,7 @@ def month_start(ts: Column) -> Column:
 
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds with fractions."""
-    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1_000_000.0)
+    return (epoch_micros(later) - epoch_micros(earlier)) / F.lit(1_000_000.0)
 
 
 def job_hour(job_id_col: str = "job_id") -> Column:

@@ -11,7 +11,7 @@ from stratus import schemas
 from stratus.functions.geo import haversine_km
 from stratus.functions.keyed import latest_per_key
 from stratus.functions.ranking import with_position
-from stratus.functions.time import epoch_seconds, job_hour, ntz
+from stratus.functions.time import epoch_seconds, job_hour, ntz, seconds_between
 
 LATEST_CONDITION_COLUMNS = ["location_name", "api_timestamp", "job_id", "temperature", "humidity", "weather_main", "wind_speed"]
 
@@ -61,7 +61,7 @@ def field_completeness(readings: DataFrame) -> DataFrame:
 def stale_readings(readings: DataFrame, max_lag_hours: float = 1.0) -> DataFrame:
     """Readings observed more than ``max_lag_hours`` before their job's collection hour."""
     jh = job_hour("job_id")
-    lag = (F.timestamp_diff("MICROSECOND", F.col("api_timestamp"), F.col("job_hour")) / F.lit(3.6e9))
+    lag = seconds_between(F.col("job_hour"), F.col("api_timestamp")) / F.lit(3600.0)
     return (
         readings.withColumn("job_hour", jh)
         .where(F.col("job_hour").isNotNull() & F.col("api_timestamp").isNotNull())

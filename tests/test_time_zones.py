@@ -41,3 +41,17 @@ def test_lake_file_times_are_utc(spark, small, zone):
     zone("America/Los_Angeles")
     b = [r.file_modification_time for r in read_lake(spark, path).collect()]
     assert a == b
+
+
+def test_epoch_arithmetic_inside_a_daylight_saving_gap(spark, zone):
+    from pyspark.sql import functions as F
+
+    from stratus.functions.time import epoch_seconds, ntz, seconds_between
+
+    zone("America/Los_Angeles")  # 2025-03-09 02:30 does not exist on that wall clock
+    r = spark.range(1).select(
+        epoch_seconds(ntz("2025-03-09 02:30:00")).alias("e"),
+        seconds_between(ntz("2025-03-09 02:30:00.25"), ntz("2025-03-09 01:30:00")).alias("d"),
+        epoch_seconds(ntz("1969-12-31 23:59:59")).alias("neg"),
+    ).first()
+    assert (r.e, r.d, r.neg) == (1741487400, 3600.25, -1)
