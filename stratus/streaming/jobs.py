@@ -16,6 +16,7 @@ from stratus.operators import lake as LK
 from stratus.operators import transform as X
 from stratus.operators.transform import split_rejects
 from stratus.operators.warehouse import LATEST_CONDITION_COLUMNS
+from stratus.plans.loading import LAKE_MERGE_ORDER, merge_job
 from stratus.sources.store import TableStore
 
 
@@ -57,18 +58,29 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
 
 
 def ingest_stream(
-    spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None,
+    mode: str = "append",
 ) -> None:
     """Load lake files into the warehouse as they arrive; rejects go to ``<target>_rejects``.
 
     The file source's checkpoint records every file it has handed out, so a restart neither
-    reloads nor skips a file; each batch writes into its own folder, so a retried batch
-    replaces its own output. Rows are never dropped for lateness.
+    reloads nor skips a file. In ``append`` mode each batch writes into its own folder under
+    ``target``, so a retried batch replaces its own output. In ``merge`` mode ``target`` is a
+    warehouse store (its ``readings`` table partitioned by job date) and each batch is merged
+    into it by job key, latest ``processed_at`` winning within the batch; merging a batch again
+    changes nothing, so retries are safe. Rows are never dropped for lateness.
     """
+    if mode not in ("append", "merge"):
+        raise ValueError(f"unknown ingest mode {mode!r}")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         conformed = LK.conform_lake(batch).persist()
         good, bad = split_rejects(conformed)
-        write_batch(good.select(*schemas.OBSERVATION_COLUMNS), target, batch_id)
+        rows = good.select(*schemas.OBSERVATION_COLUMNS)
+        if mode == "append":
+            write_batch(rows, target, batch_id)
+        else:
+            merge_job(TableStore(spark, target), rows, LAKE_MERGE_ORDER)
         write_batch(bad, f"{target}_rejects", batch_id)
         conformed.unpersist()
 

@@ -203,3 +203,18 @@ def test_listing_matches_row_file_identity(spark, small):
     listed = sorted(map(tuple, lake_files(spark, store.path("lake")).collect()))
     from_rows = sorted(map(tuple, read_lake(spark, store.path("lake")).select(*LK.FILE_KEY).distinct().collect()))
     assert listed == from_rows and listed
+
+
+def test_ingest_stream_merge_mode_equals_one_merge(spark, small):
+    work = fresh_work_dir(spark, "t-ingest-merge")
+    lake = T.lake_rows(spark, small)
+    lake.write.parquet(f"{work}/src/wave=0")
+    streamed = loading.warehouse_store(spark, T.readings(spark, small), "t-ingest-merge-wh")
+    S.ingest_stream(spark, f"{work}/src/*", streamed.root, f"{work}/ckpt", mode="merge")
+    S.ingest_stream(spark, f"{work}/src/*", streamed.root, f"{work}/ckpt", mode="merge")  # restart, nothing new
+    batch = loading.warehouse_store(spark, T.readings(spark, small), "t-ingest-merge-batch")
+    good, _ = LK.accepted_and_rejected(lake)
+    loading.merge_job(batch, good, loading.LAKE_MERGE_ORDER)
+    got = sorted(map(tuple, streamed.read("readings").select(*schemas.OBSERVATION_COLUMNS).collect()), key=str)
+    want = sorted(map(tuple, batch.read("readings").select(*schemas.OBSERVATION_COLUMNS).collect()), key=str)
+    assert got == want
