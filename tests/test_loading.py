@@ -218,3 +218,12 @@ def test_ingest_stream_merge_mode_equals_one_merge(spark, small):
     got = sorted(map(tuple, streamed.read("readings").select(*schemas.OBSERVATION_COLUMNS).collect()), key=str)
     want = sorted(map(tuple, batch.read("readings").select(*schemas.OBSERVATION_COLUMNS).collect()), key=str)
     assert got == want
+
+
+def test_merge_creates_the_warehouse_table(spark, small):
+    store = TableStore(spark, fresh_work_dir(spark, "t-merge-new"))
+    good, _ = LK.accepted_and_rejected(T.lake_rows(spark, small))
+    stats = loading.merge_job(store, good, loading.LAKE_MERGE_ORDER).first()
+    keys = good.select("job_id").distinct().count()
+    assert stats.new_records == keys == stats.total_records
+    assert store.read("readings").count() == keys
