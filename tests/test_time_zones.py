@@ -44,8 +44,6 @@ def test_lake_file_times_are_utc(spark, small, zone):
 
 
 def test_epoch_arithmetic_inside_a_daylight_saving_gap(spark, zone):
-    from pyspark.sql import functions as F
-
     from stratus.functions.time import epoch_seconds, ntz, seconds_between
 
     zone("America/Los_Angeles")  # 2025-03-09 02:30 does not exist on that wall clock
