@@ -65,6 +65,7 @@ def test_setup_applies_additions_with_defaults(spark):
     r = spark.table("db__s.t").first()
     assert r.source == "api" and r.snow == 0.0
     assert spark.catalog.tableExists("db__s.new")
+    assert [f.name for f in spark.table("db__s.new").schema.fields] == ["job_id"]
     loading.apply_table_setup(spark, specs(spark), fresh_work_dir(spark, "t-ddl2"))  # idempotent
 
 
