@@ -1,11 +1,17 @@
-"""Property checks of the skew-safe helpers against plain Python on random inputs."""
+"""Property checks of the skew-safe helpers and reply flattening against plain Python."""
+
+import datetime as _dt
+import json
+from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from stratus import schemas
 from stratus.functions.keyed import latest_per_key, with_neighbours
 from stratus.functions.ranking import with_position
+from stratus.operators.transform import flatten_observations
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -53,3 +59,59 @@ def test_positions_are_ranks(spark, values, parts):
     df = spark.createDataFrame([(v,) for v in values], "v int").repartition(parts)
     got = {r.v: r.p for r in with_position(df, [F.col("v")], "p").collect()}
     assert got == {v: i + 1 for i, v in enumerate(sorted(values))}
+
+
+# Flattening random replies against a plain-Python reading of the same rules (made-up replies).
+
+number_st = st.one_of(st.integers(-100000, 100000), st.floats(-1e5, 1e5, allow_nan=False).map(lambda x: round(x, 3)))
+value_st = st.one_of(st.none(), number_st, number_st.map(str), st.sampled_from(["n/a", "", " 7 ", "1e3", "abc"]))
+main_st = st.one_of(st.none(), st.fixed_dictionaries({}, optional={"temp": value_st, "humidity": value_st, "pressure": value_st}))
+reply_st = st.fixed_dictionaries({}, optional={
+    "main": main_st,
+    "weather": st.one_of(st.just([]), st.lists(st.fixed_dictionaries({"main": st.sampled_from(["Clear", "Rain"])}), max_size=2)),
+    "dt": st.one_of(st.just(0), st.integers(1_700_000_000, 1_760_000_000)),
+})
+
+
+def as_double(v):
+    if isinstance(v, bool) or v is None:
+        return None
+    if isinstance(v, (int, float)):
+        return float(v)
+    try:
+        return float(v.strip()) if v.strip() else None
+    except ValueError:
+        return None
+
+
+def as_long(v):
+    if isinstance(v, bool) or v is None:
+        return None
+    try:
+        d = Decimal(str(v).strip())
+    except Exception:
+        return None
+    if not d.is_finite():
+        return None
+    return int(d)
+
+
+@SETTINGS
+@given(replies=st.lists(reply_st, min_size=1, max_size=25))
+def test_flatten_matches_plain_python(spark, replies):
+    t = _dt.datetime(2025, 4, 15, 10)
+    data = [(f"j{i}", "p", 1.0, 2.0, t, 1, 1, t, json.dumps(r), None) for i, r in enumerate(replies)]
+    out = {r.job_id: r for r in flatten_observations(spark.createDataFrame(data, schemas.RESPONSE_SCHEMA), "2025-06-01 00:00:00").collect()}
+    assert len(out) == len(replies)
+    for i, r in enumerate(replies):
+        got = out[f"j{i}"]
+        main = r.get("main") if isinstance(r.get("main"), dict) else {}
+        weather = r.get("weather") or []
+        assert got.temperature == as_double(main.get("temp"))
+        assert got.humidity == as_long(main.get("humidity"))
+        assert got.pressure == as_long(main.get("pressure"))
+        assert got.weather_main == (weather[0]["main"] if weather else None)
+        dt_value = r.get("dt")
+        assert got.dt == dt_value
+        want_ts = _dt.datetime(1970, 1, 1) + _dt.timedelta(seconds=dt_value) if dt_value else None
+        assert got.api_timestamp == want_ts
