@@ -2,6 +2,7 @@
 
 import datetime as _dt
 import json
+import re
 from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from stratus import schemas
 from stratus.functions.keyed import latest_per_key, with_neighbours
 from stratus.functions.ranking import with_position
+from stratus.functions.text import timestamp_from_text, whole_number_from_text
 from stratus.operators.transform import flatten_observations
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -115,3 +117,42 @@ def test_flatten_matches_plain_python(spark, replies):
         assert got.dt == dt_value
         want_ts = _dt.datetime(1970, 1, 1) + _dt.timedelta(seconds=dt_value) if dt_value else None
         assert got.api_timestamp == want_ts
+
+
+ts_text_st = st.one_of(
+    st.none(),
+    st.builds(
+        lambda d, sep, frac: f"{d:%Y-%m-%d}{sep}{d:%H:%M:%S}{frac}",
+        st.datetimes(min_value=_dt.datetime(2024, 1, 1), max_value=_dt.datetime(2026, 1, 1)),
+        st.sampled_from([" ", "T"]), st.sampled_from(["", ".5", ".123", ".123456"]),
+    ),
+    st.sampled_from(["", "NaT", "2025-13-01 00:00:00", "2025-04-15", "junk", "2025-04-15 10:00"]),
+)
+int_text_st = st.one_of(
+    st.none(), st.integers(-5000, 5000).map(str), st.integers(0, 99).map(lambda v: f" {v} "),
+    st.integers(0, 99).map(lambda v: f"{v}.0"), st.sampled_from(["71.5", "", "n/a", "seven", "1e3", "+4"]),
+)
+
+
+def ts_from_text(v):
+    if v is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?", v):
+        return None
+    try:
+        return _dt.datetime.fromisoformat(v.replace("T", " "))
+    except ValueError:
+        return None
+
+
+def long_from_text(v):
+    if v is None or not re.fullmatch(r"\s*[+-]?\d+(\.0+)?\s*", v):
+        return None
+    return int(Decimal(v.strip()))
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(ts_text_st, int_text_st), min_size=1, max_size=40))
+def test_lake_text_conversion_matches_plain_python(spark, rows):
+    df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(rows)], "i int, a string, b string")
+    got = {r.i: (r.t, r.n) for r in df.select(
+        "i", timestamp_from_text(F.col("a")).alias("t"), whole_number_from_text(F.col("b")).alias("n")).collect()}
+    assert got == {i: (ts_from_text(a), long_from_text(b)) for i, (a, b) in enumerate(rows)}
