@@ -10,6 +10,7 @@ from stratus.sources.tables import gauges
 
 
 def gauge_history(spark: SparkSession, root: str, end: str = GAUGE_WINDOW_END, span_hours: int = 6, step_seconds: int = 30) -> DataFrame:
+    """Each gauge series over (end - span, end] on a fixed step, gaps left open."""
     return G.gauge_history(gauges(spark, root), end, span_hours, step_seconds)
 
 
@@ -23,6 +24,7 @@ WHERE rn = 1
 
 
 def gauge_latest(spark: SparkSession, root: str, at: str = GAUGE_INSTANT) -> DataFrame:
+    """Latest non-NULL value of each gauge series at ``at``."""
     return G.gauge_latest(gauges(spark, root), at)
 
 
@@ -35,6 +37,7 @@ WHERE rn = 1
 
 
 def gauge_hourly_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly samples, min, max, mean and last value of every gauge series."""
     return G.gauge_hourly_rollup(gauges(spark, root))
 
 
@@ -51,6 +54,7 @@ GROUP BY r.instance, r.metric, r.hour_start
 
 
 def gauge_false_zeros(spark: SparkSession, root: str) -> DataFrame:
+    """Zero readings of count gauges that lie between two positive neighbours."""
     return G.gauge_false_zeros(gauges(spark, root))
 
 

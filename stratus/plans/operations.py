@@ -28,6 +28,7 @@ from stratus.sources.store import TableStore
 
 
 def job_status(spark: SparkSession, root: str) -> DataFrame:
+    """Current stage of every job from the ledger, with its last row and request count."""
     return L.job_status(T.ledger(spark, root))
 
 
@@ -43,6 +44,7 @@ _CURRENT = "(SELECT job_id, arg_max(status, seq) AS status, MAX(seq) AS last_seq
 def oldest_waiting_jobs(
     spark: SparkSession, root: str, stage: str = WAITING_STAGE, n: int = WAITING_LIMIT
 ) -> DataFrame:
+    """The ``n`` jobs longest in ``stage``, oldest first."""
     return L.oldest_waiting_jobs(T.ledger(spark, root), stage, n)
 
 
@@ -53,6 +55,7 @@ FROM (SELECT * FROM {_CURRENT} WHERE status = 'staged' ORDER BY last_seq LIMIT 1
 
 
 def find_missing(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs awaiting export that have no staged document."""
     return L.find_missing(T.ledger(spark, root), T.staged(spark, root))
 
 
@@ -65,6 +68,7 @@ SELECT job_id FROM {_CURRENT} c WHERE status = 'staged'
 def backlog_history(
     spark: SparkSession, root: str, first_hour: str = BACKLOG_FIRST, last_hour: str = BACKLOG_LAST
 ) -> DataFrame:
+    """The four job backlogs at every hour boundary of the span, rebuilt from the ledger."""
     return L.backlog_history(T.ledger(spark, root), first_hour, last_hour)
 
 
@@ -81,6 +85,7 @@ FROM g LEFT JOIN s ON s.as_of = g.as_of GROUP BY g.as_of
 
 
 def end_to_end_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per request day: jobs, how many reached export and purge, and request-to-export seconds."""
     return L.end_to_end_latency(T.ledger(spark, root))
 
 
@@ -99,6 +104,7 @@ FROM j GROUP BY 1
 
 
 def ledger_transition_check(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger rows whose status does not follow from the job's previous status."""
     return L.ledger_transition_check(T.ledger(spark, root))
 
 
@@ -116,6 +122,7 @@ SELECT * FROM o WHERE NOT COALESCE(CASE
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the staging store and the warehouse; a missing table counts 0."""
     store = TableStore(spark, root)
     return W.table_counts(spark, {
         "staged": store.read_or_none("staged.parquet"),
@@ -316,6 +323,7 @@ def publish_gauges_job(store: TableStore, instant: str, instance: str = "stratus
 
 
 def publish_gauges(spark: SparkSession, root: str, instant: str = PUBLISH_INSTANT) -> DataFrame:
+    """The six monitoring values at ``instant``, also appended to a gauge history."""
     store = _store_with(spark, root, "gauges", ["ledger"])
     for name, reader in (("staged", T.staged), ("readings", T.readings)):
         if TableStore(spark, root).exists(f"{name}.parquet"):

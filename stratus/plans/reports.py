@@ -25,6 +25,7 @@ _JOB_HOUR = (
 
 
 def daily_summary(spark: SparkSession, root: str, day: str = REPORT_DAY) -> DataFrame:
+    """Per place and condition for one UTC day: temperature mean, min and max, mean humidity, readings."""
     return daily.daily_summary(readings(spark, root), day)
 
 
@@ -39,6 +40,7 @@ ORDER BY location_name, weather_condition
 
 
 def location_ranking(spark: SparkSession, root: str, day: str = REPORT_DAY) -> DataFrame:
+    """Places of one UTC day ranked by mean temperature, warmest first, without gaps."""
     return daily.location_ranking(readings(spark, root), day)
 
 
@@ -51,6 +53,7 @@ FROM m
 
 
 def condition_frequency(spark: SparkSession, root: str, day: str = REPORT_DAY) -> DataFrame:
+    """Readings per main condition for one UTC day, most frequent first."""
     return daily.condition_frequency(readings(spark, root), day)
 
 
@@ -61,6 +64,7 @@ GROUP BY weather_main ORDER BY frequency DESC, weather_main ASC NULLS LAST
 
 
 def quality_summary(spark: SparkSession, root: str, day: str = REPORT_DAY) -> DataFrame:
+    """One-row data check for one UTC day: readings, distinct places, mean temperature."""
     return daily.quality_summary(readings(spark, root), day)
 
 
@@ -92,6 +96,7 @@ SELECT DATE '2025-04-15' AS report_date,
 
 
 def daily_summary_all_days(spark: SparkSession, root: str) -> DataFrame:
+    """The daily place-and-condition summary for every day in the warehouse at once."""
     return history.daily_summary_all_days(readings(spark, root))
 
 
@@ -105,6 +110,7 @@ GROUP BY CAST(api_timestamp AS DATE), location_name, weather_main
 
 
 def daily_extremes_all_days(spark: SparkSession, root: str) -> DataFrame:
+    """Hottest and coldest place of every day by mean temperature, with the day's readings."""
     return history.daily_extremes_all_days(readings(spark, root))
 
 
@@ -123,6 +129,7 @@ FROM t LEFT JOIN h ON h.day = t.day LEFT JOIN c ON c.day = t.day
 
 
 def location_daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per place and day: readings, temperature, humidity and wind statistics, conditions seen."""
     return history.location_daily_stats(readings(spark, root))
 
 
@@ -135,6 +142,7 @@ FROM readings WHERE api_timestamp IS NOT NULL GROUP BY 1, 2
 
 
 def rolling_weekly_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean and trailing seven-day mean temperature per place, for trend charts."""
     return history.rolling_weekly_mean(readings(spark, root))
 
 
@@ -149,6 +157,7 @@ FROM d WINDOW w AS (PARTITION BY location_name ORDER BY day RANGE BETWEEN INTERV
 
 
 def monthly_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly mean temperature per place and its change from the calendar month before."""
     return history.monthly_trends(readings(spark, root))
 
 
@@ -163,6 +172,7 @@ FROM m a LEFT JOIN m b ON a.location_name IS NOT DISTINCT FROM b.location_name
 
 
 def seasonal_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean temperature per place by calendar month and UTC hour of day."""
     return history.seasonal_profile(readings(spark, root))
 
 
@@ -174,6 +184,7 @@ FROM readings WHERE api_timestamp IS NOT NULL GROUP BY 1, 2, 3
 
 
 def condition_by_location_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly condition mix per place: readings per condition and their share."""
     return history.condition_by_location_month(readings(spark, root))
 
 
@@ -187,6 +198,7 @@ FROM c
 
 
 def temperature_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Readings three or more standard deviations from their place's mean temperature."""
     return history.temperature_anomalies(readings(spark, root))
 
 
@@ -204,24 +216,29 @@ WHERE st.s > 0 AND r.temperature IS NOT NULL AND abs(r.temperature - st.m) >= 3
 
 
 def temperature_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile temperature per place."""
     return history.temperature_percentiles(readings(spark, root))
 
 
 def approx_distinct_locations_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct reporting places per day (HyperLogLog, 1 % standard error)."""
     return history.approx_distinct_locations_daily(readings(spark, root))
 
 
 def temperature_forecast(
     spark: SparkSession, root: str, start: str = FORECAST_START, end: str = FORECAST_END
 ) -> DataFrame:
+    """Predicted daily mean temperature per place for days in [start, end], from earlier days only."""
     return history.temperature_forecast(readings(spark, root), start, end)
 
 
 def city_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Each place against the other places reporting on the same day: temperature gap and condition agreement."""
     return history.city_comparison(readings(spark, root))
 
 
 def dedupe_readings(spark: SparkSession, root: str) -> DataFrame:
+    """One warehouse row per job key, the latest version."""
     return warehouse.dedupe_readings(readings(spark, root))
 
 
@@ -236,6 +253,7 @@ SELECT * EXCLUDE (rn) FROM (
 
 
 def duplicate_readings_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Job keys stored more than once: rows, distinct versions and exact copies."""
     return warehouse.duplicate_readings_audit(readings(spark, root))
 
 
@@ -247,6 +265,7 @@ FROM v GROUP BY job_id HAVING SUM(n) > 1
 
 
 def latest_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """The most recent observation of every place."""
     return warehouse.latest_conditions(readings(spark, root))
 
 
@@ -260,6 +279,7 @@ SELECT location_name, api_timestamp, job_id, temperature, humidity, weather_main
 
 
 def field_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """NULL count and share of every warehouse column."""
     return warehouse.field_completeness(readings(spark, root))
 
 
@@ -271,6 +291,7 @@ FIELD_COMPLETENESS_SQL = "\nUNION ALL\n".join(
 
 
 def stale_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings observed more than an hour before their job's collection hour."""
     return warehouse.stale_readings(readings(spark, root))
 
 
@@ -283,6 +304,7 @@ FROM r WHERE job_hour IS NOT NULL AND api_timestamp IS NOT NULL AND api_timestam
 
 
 def coordinate_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Readings whose returned coordinates lie over a kilometre from the requested place."""
     return warehouse.coordinate_drift(readings(spark, root))
 
 
@@ -297,6 +319,7 @@ SELECT * FROM r WHERE distance_km > 1
 
 
 def dim_location(spark: SparkSession, root: str) -> DataFrame:
+    """Location dimension: one row per listed place with a key and its reported country."""
     return warehouse.dim_location(locations(spark, root), readings(spark, root))
 
 
@@ -311,6 +334,7 @@ FROM k LEFT JOIN c ON c.location_name = k.location_name AND c.lat = k.lat AND c.
 
 
 def dim_weather_condition(spark: SparkSession, root: str) -> DataFrame:
+    """Weather condition dimension: code, most frequent name and description, category."""
     return warehouse.dim_weather_condition(readings(spark, root))
 
 
@@ -331,6 +355,7 @@ FROM i LEFT JOIN m ON m.weather_id = i.weather_id LEFT JOIN d ON d.weather_id =
 
 
 def fact_weather_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Fact table: one deduplicated reading per job, keyed to place, date and condition."""
     return warehouse.fact_weather_readings(readings(spark, root), locations(spark, root))
 
 
@@ -348,6 +373,7 @@ WHERE f.api_timestamp IS NOT NULL
 def hourly_coverage(
     spark: SparkSession, root: str, first_day: str = SPAN_FIRST_DAY, last_day: str = SPAN_LAST_DAY
 ) -> DataFrame:
+    """Per listed place and day of the span: collection hours with and without a reading."""
     return warehouse.hourly_coverage(locations(spark, root), readings(spark, root), first_day, last_day)
 
 
@@ -365,6 +391,7 @@ FROM grid g LEFT JOIN c ON c.location_name = g.location_name AND c.day = g.day
 def outage_periods(
     spark: SparkSession, root: str, first_hour: str = SPAN_FIRST_HOUR, hours: int = SPAN_HOURS
 ) -> DataFrame:
+    """Runs of six or more consecutive collection hours without a reading, per listed place."""
     return warehouse.outage_periods(locations(spark, root), readings(spark, root), first_hour, hours)
 
 
@@ -384,6 +411,7 @@ FROM g GROUP BY location_name, grp HAVING COUNT(*) >= 6
 
 
 def staging_warehouse_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Job keys of the staging store and the warehouse: in both, or in only one."""
     return warehouse.staging_warehouse_reconciliation(staged(spark, root), readings(spark, root))
 
 

@@ -22,12 +22,14 @@ def table_files(root: str, name: str) -> str:
 
 
 def ingest_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse rows a continuous lake ingest produces once every file is processed."""
     work = fresh_work_dir(spark, "ingest")
     S.ingest_stream(spark, table_files(root, "lake_rows"), f"{work}/readings", f"{work}/checkpoint")
     return S.read_ingested(spark, f"{work}/readings")
 
 
 def stream_latest_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Latest observation per place, maintained by a stream over the readings."""
     work = fresh_work_dir(spark, "latest")
     S.stream_latest_conditions(spark, table_files(root, "readings"), f"{work}/latest", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/latest").select(
@@ -36,18 +38,21 @@ def stream_latest_conditions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_condition_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Readings per hourly window and condition, counted by a stream, late rows included."""
     work = fresh_work_dir(spark, "hourly")
     S.stream_condition_counts_hourly(spark, table_files(root, "readings"), f"{work}/counts", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/counts").select("window_start", "weather_main", "readings")
 
 
 def stream_job_status(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs per current stage, maintained by a stream over the ledger in any arrival order."""
     work = fresh_work_dir(spark, "status")
     S.stream_job_status(spark, table_files(root, "ledger"), f"{work}/changes", f"{work}/checkpoint")
     return S.job_status_counts(spark, f"{work}/changes")
 
 
 def stream_collect(spark: SparkSession, root: str, processed_at: str = COLLECTION_RUN) -> DataFrame:
+    """The staging store after a streaming collection over every fetch result."""
     work = fresh_work_dir(spark, "collect-stream")
     S.stream_collect(spark, table_files(root, "responses"), f"{work}/collected", f"{work}/checkpoint", processed_at)
     return S.collected_store(spark, T.staged(spark, root), f"{work}/collected").select(*schemas.COLLECTED_COLUMNS)
