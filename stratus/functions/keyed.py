@@ -56,7 +56,7 @@ def with_neighbours(
     w = Window.partitionBy(*keys, "__b").orderBy(*order)
     inner = b
     fields = list(dict.fromkeys(order + carry))
-    for c in fields:
+    for c in carry:
         inner = inner.withColumn(f"__p_{c}", F.lag(c).over(w)).withColumn(f"__n_{c}", F.lead(c).over(w))
     inner = inner.withColumn("__first", F.row_number().over(w) == 1).withColumn(
         "__last", F.lead(F.lit(1)).over(w).isNull()

@@ -96,12 +96,14 @@ def backlog_counts(ledger: DataFrame, instant: str) -> DataFrame:
 
 def with_next_logged(ledger: DataFrame, block: int = SEQ_BLOCK) -> DataFrame:
     """Each ledger row with the ``logged_at`` of the job's next row (NULL for its last row)."""
-    nb = with_neighbours(
-        ledger, ["job_id"], ["seq"], F.floor(F.col("seq") / F.lit(block)), ["logged_at", "status"]
-    )
-    return nb.withColumn("next_logged_at", F.when(F.col("has_next"), F.col("next_logged_at"))).withColumn(
-        "prev_status", F.when(F.col("has_prev"), F.col("prev_status"))
-    )
+    nb = with_neighbours(ledger, ["job_id"], ["seq"], F.floor(F.col("seq") / F.lit(block)), ["logged_at"])
+    return nb.withColumn("next_logged_at", F.when(F.col("has_next"), F.col("next_logged_at")))
+
+
+def with_previous_status(ledger: DataFrame, block: int = SEQ_BLOCK) -> DataFrame:
+    """Each ledger row with the status of the job's previous row (NULL for its first row)."""
+    nb = with_neighbours(ledger, ["job_id"], ["seq"], F.floor(F.col("seq") / F.lit(block)), ["status"])
+    return nb.withColumn("prev_status", F.when(F.col("has_prev"), F.col("prev_status")))
 
 
 def backlog_history(ledger: DataFrame, first_hour: str, last_hour: str, block: int = SEQ_BLOCK) -> DataFrame:
@@ -171,7 +173,7 @@ def end_to_end_latency(ledger: DataFrame) -> DataFrame:
 
 def ledger_transition_check(ledger: DataFrame, block: int = SEQ_BLOCK) -> DataFrame:
     """Ledger rows whose status does not follow from the job's previous status."""
-    rows = with_next_logged(ledger, block)
+    rows = with_previous_status(ledger, block)
     prev, to = F.col("prev_status"), F.col("status")
     ok = F.when(prev.isNull(), to.isin(ALLOWED_MOVES[None]))
     for frm, tos in ALLOWED_MOVES.items():
