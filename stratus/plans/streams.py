@@ -55,7 +55,7 @@ def stream_collect(spark: SparkSession, root: str, processed_at: str = COLLECTIO
     """The staging store after a streaming collection over every fetch result."""
     work = fresh_work_dir(spark, "collect-stream")
     S.stream_collect(spark, table_files(root, "responses"), f"{work}/collected", f"{work}/checkpoint", processed_at)
-    return S.collected_store(spark, T.staged(spark, root), f"{work}/collected").select(*schemas.COLLECTED_COLUMNS)
+    return S.collected_store(spark, T.staged(spark, root), f"{work}/collected").select(*schemas.RECORD_COLUMNS)
 
 
 # What each stream has produced once every file is processed, as SQL over the tables.

@@ -64,6 +64,9 @@ STAGED_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in STAGED_FIELD
 COLLECTED_FIELDS = STAGED_FIELDS[1:]
 COLLECTED_COLUMNS = [n for n, _ in COLLECTED_FIELDS]
 
+# The same fields in the order a flattened reply record lists them (processed_at, then worker_id).
+RECORD_COLUMNS = OBSERVATION_COLUMNS[:5] + ["worker_id"] + OBSERVATION_COLUMNS[5:]
+
 # Lake rows: file identity and the export partition, then the observation columns with
 # timestamps printed as text.
 LAKE_FILE_FIELDS: list[tuple[str, T.DataType]] = [
