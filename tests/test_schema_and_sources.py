@@ -138,3 +138,16 @@ def test_day_filter_reaches_the_scan_and_reply_text_is_pruned(spark, small):
 def test_no_python_in_analytic_plans(spark, small, query):
     plan = plan_text(getattr(reports, query)(spark, small))
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
+
+
+def test_http_fetcher_keeps_the_key_out_of_errors(monkeypatch):
+    import urllib.request
+
+    def failing_urlopen(url, timeout):
+        raise OSError(f"could not reach {url}")  # a failure that echoes the full request URL
+
+    monkeypatch.setattr(urllib.request, "urlopen", failing_urlopen)
+    fetch = C.HttpFetcher("made-up-key-123", "https://weather.invalid/current")
+    with pytest.raises(RuntimeError) as err:
+        fetch({"lat": 1.0, "lon": 2.0}, timeout=1.0)
+    assert "made-up-key-123" not in str(err.value) and "***" in str(err.value)
