@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +36,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         pairs = linked(joined.select("b", "m").toDF("a", "b").union(least.toDF("a", "b"))).checkpoint()
         before, now = now, checksum(pairs)
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("root")).union(pairs.select("b", "b").distinct())
+
+
+def local_components(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the edges (``a``, ``b``) and the smallest node that each is connected with."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a) :]
+    root = np.arange(len(nodes))
+    while True:
+        low, lower = np.minimum(root[a], root[b]), root.copy()
+        np.minimum.at(lower, a, low)
+        np.minimum.at(lower, b, low)
+        lower = lower[lower]
+        if (lower == root).all():
+            return nodes, nodes[root]
+        root = lower
