@@ -1,7 +1,7 @@
 """A small causal self-attention model in numpy: one head over a window of token classes.
 
-The logits of the next class are its log frequency after the last class plus what attention
-reads from the window. Only the attention part has trained weights.
+The logits of the next class are a given base, its log frequency after the last token, plus what
+attention reads from the window. Only the attention part has trained weights.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import numpy as np
 
 CLASSES = 128
 WINDOW = 64
-STRIDE = 32
+STRIDE = 48
 WIDTH = 16
 
 _SHAPES = {"embed": (CLASSES, WIDTH), "place": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH), "out": (WIDTH, CLASSES)}
@@ -19,7 +19,7 @@ _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
 
 def first_weights() -> np.ndarray:
-    """Seeded start; the output layer is zero, so an untrained model is the bigram alone."""
+    """Seeded start; the output layer is zero, so an untrained model is the base alone."""
     flat = np.random.default_rng(3).normal(scale=0.3, size=N_WEIGHTS).astype(np.float32)
     flat[-WIDTH * CLASSES :] = 0
     return flat
@@ -50,22 +50,29 @@ def windows_of(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return padded[starts[:, None] + np.arange(WINDOW)], np.where(starts > 0, WINDOW - STRIDE, 0)
 
 
-def predict(weights: dict[str, np.ndarray], bigram: np.ndarray, seen: np.ndarray, first: int = 0) -> np.ndarray:
-    """Probabilities of the next class after each place of the windows from ``first`` on."""
+def log_chances(
+    weights: dict[str, np.ndarray], base: np.ndarray, seen: np.ndarray, following: np.ndarray, first: int = 0
+) -> np.ndarray:
+    """Log probability of the ``following`` class after each place of the windows from ``first`` on."""
     x = weights["embed"][seen] + weights["place"]
-    scores = (x[:, first:] @ weights["q"]) @ (x @ weights["k"]).transpose(0, 2, 1) / np.float32(WIDTH**0.5) + _MASK[first:]
-    read = _softmax(scores) @ (x @ weights["v"])
-    return _softmax(read @ weights["out"] + bigram[seen[:, first:]])
+    queries = x[:, first:] @ (weights["q"] * np.float32(WIDTH**-0.5))
+    attention = np.exp(np.minimum(queries @ (x @ weights["k"]).transpose(0, 2, 1) + _MASK[first:], 60))
+    read = attention @ (x @ weights["v"]) / attention.sum(-1, keepdims=True)
+    logits = read @ weights["out"]
+    logits += base
+    np.minimum(logits, 60, out=logits)
+    chosen = np.take_along_axis(logits, following[..., None], -1)[..., 0]
+    return chosen - np.log(np.exp(logits, out=logits).sum(-1))
 
 
-def gradient(weights: dict[str, np.ndarray], bigram: np.ndarray, seen: np.ndarray, following: np.ndarray) -> np.ndarray:
+def gradient(weights: dict[str, np.ndarray], base: np.ndarray, seen: np.ndarray, following: np.ndarray) -> np.ndarray:
     """Gradient of the mean log loss, flat like the weights."""
     scale = np.float32(WIDTH**-0.5)
     x = weights["embed"][seen] + weights["place"]
     q, k, v = x @ weights["q"], x @ weights["k"], x @ weights["v"]
     attention = _softmax(q @ k.transpose(0, 2, 1) * scale + _MASK)
     read = attention @ v
-    error = _softmax(read @ weights["out"] + bigram[seen])
+    error = _softmax(read @ weights["out"] + base)
     np.put_along_axis(error, following[..., None], np.take_along_axis(error, following[..., None], -1) - 1, -1)
     error /= following.size
     d_read = error @ weights["out"].T
@@ -87,8 +94,8 @@ class Trainer:
         self.weights, self.rate, self.steps = weights.copy(), rate, 0
         self.mean, self.square = np.zeros_like(weights), np.zeros_like(weights)
 
-    def step(self, bigram: np.ndarray, seen: np.ndarray, following: np.ndarray) -> None:
-        slope = gradient(unpack(self.weights), bigram, seen, following)
+    def step(self, base: np.ndarray, seen: np.ndarray, following: np.ndarray) -> None:
+        slope = gradient(unpack(self.weights), base, seen, following)
         self.steps += 1
         self.mean += 0.1 * (slope - self.mean)
         self.square += 0.01 * (slope**2 - self.square)

@@ -173,3 +173,18 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Classes of documents whose 3-word shingles agree to 90 % or more."""
     return similar_documents(read_table(spark, root, "documents"), width=3, percent=90)
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of every class of similar ones, the one with the smallest doc_id.
+
+    Documents without words are in no class and stay. Rows that repeat both doc_id and text count
+    once.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_id"))
+    classes = similar_documents(docs.select(key.alias("doc_id"), "text"), width, percent)
+    first = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.struct("doc_id.*").alias("key")).distinct()
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.xxhash64("text").alias("text_id"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("key.doc_id")) & (F.col("text_id") == F.col("key.text_id"))
+    kept = keyed.join(first, same, "left_semi").withColumn("doc_id", F.col("row.doc_id"))
+    return kept.dropDuplicates(["doc_id", "text_id"]).select("row.*")

@@ -1,8 +1,8 @@
 """Language-model scores of whole texts, from word frequencies and from causal self-attention.
 
 Subword ids fall into classes. A small attention model predicts the class of the next id from a
-window of earlier ones; within a class an id has its share of the training corpus. Overlapping
-windows score every id once. Counts come from every training document, and every task trains the
+window of earlier ones; within its class an id has its share of what follows the last id in
+the training corpus. Overlapping windows score every id once. Counts come from every training document, and every task trains the
 attention weights on windows of its own documents before they are averaged.
 """
 
@@ -24,7 +24,8 @@ from stratus.session import checkpoint_root
 from stratus.sources.tables import read_table
 
 CLASSES, WINDOW = attention.CLASSES, attention.WINDOW
-OWN_CLASS = 96  # frequent ids with a class of their own; the others share the rest
+OWN_CLASS = 96  # most frequent ids, each with a class of its own
+FREQUENT = 1024  # ids whose successors are counted; the rarer ones are one kind and one class
 FIRST_TEXTS = 600  # texts that fix the classes and the common start of all tasks' training
 TRAIN_EVERY = 16  # of a document's windows, how many are passed for one to train on
 BATCH = 64
@@ -39,33 +40,40 @@ def encode(encoding, text: str | None) -> np.ndarray:
 
 
 class SubwordModel:
-    """Classes of ids, their log frequencies within the class, the class bigram and the weights."""
+    """Kinds of ids (a frequent id, or all rare ones), their classes and the learned probabilities."""
 
     def __init__(self, counts: np.ndarray):
         rank = np.empty(len(counts), np.int64)
         rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
-        # Less frequent ids share classes by the power of two of their rank and its next bits.
-        shared = np.minimum(np.log2(np.maximum(rank, OWN_CLASS) / OWN_CLASS) * 3, CLASSES - OWN_CLASS - 1)
-        self.classes = np.where(rank < OWN_CLASS, rank, OWN_CLASS + shared.astype(np.int64))
+        self.kinds = np.minimum(rank, FREQUENT)
+        # Kinds of similar frequency share a class.
+        kind = np.arange(FREQUENT + 1)
+        band = np.log(np.maximum(kind, OWN_CLASS) / OWN_CLASS) / np.log(FREQUENT / OWN_CLASS) * (CLASSES - OWN_CLASS - 1)
+        self.classes = np.where(kind < OWN_CLASS, kind, OWN_CLASS + band.astype(np.int64))
+        self.classes[FREQUENT] = CLASSES - 1
         self.weights = attention.first_weights()
 
     def use_counts(self, counts: np.ndarray, pairs: np.ndarray) -> None:
-        """Set the frequencies; no id and no pair has probability 0."""
+        """Set the frequencies of ids and of kinds after kinds; none has probability 0."""
         smooth = counts + 0.5
-        self.within = np.log10(smooth / np.bincount(self.classes, smooth, CLASSES)[self.classes])
-        used = np.bincount(self.classes, minlength=CLASSES) > 0
-        prior = (pairs.sum(0) + 0.5) * used / ((pairs.sum(0) + 0.5) * used).sum()
-        rows = (pairs + 20 * prior) / (pairs.sum(1, keepdims=True) + 20)
-        self.bigram = np.log(np.maximum(rows, 1e-30)).astype(np.float32)
+        share = np.bincount(self.kinds, smooth, FREQUENT + 1)
+        self.rare = np.log10(np.where(self.kinds == FREQUENT, smooth / share[FREQUENT], 1)).astype(np.float32)
+        totals = np.bincount(self.classes, share, CLASSES)
+        after = np.zeros((FREQUENT + 1, CLASSES))
+        np.add.at(after.T, self.classes, pairs.T)
+        within = (pairs + 5 * share / totals[self.classes]) / (after[:, self.classes] + 5)
+        self.within = np.log10(within).astype(np.float32)
+        self.base = np.log((after + 20 * totals / totals.sum()) / (after.sum(1, keepdims=True) + 20)).astype(np.float32)
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """log10 probability of each id sequence after its first id."""
-        totals = np.array([self.within[ids[1:]].sum() for ids in texts])
+        totals = np.zeros(len(texts))
         seen, following, owner, first = [], [], [], []
         for i, ids in enumerate(texts):
-            classes = self.classes[ids]
-            x, start = attention.windows_of(classes[:-1])
-            y, _ = attention.windows_of(classes[1:])
+            kinds = self.kinds[ids]
+            totals[i] = self.rare[ids[1:]].sum(dtype=float) + self.within[kinds[:-1], kinds[1:]].sum(dtype=float)
+            x, start = attention.windows_of(kinds[:-1])
+            y, _ = attention.windows_of(self.classes[kinds[1:]])
             j, window = np.arange(WINDOW), np.arange(len(x))[:, None]
             seen.append(x)
             following.append(np.where((j >= start[:, None]) & (window * attention.STRIDE + j < len(ids) - 1), y, -1))
@@ -78,9 +86,10 @@ class SubwordModel:
             for k in range(0, len(chosen), 256):
                 part = chosen[k : k + 256]
                 wanted = following[part, start:]
-                chances = attention.predict(weights, self.bigram, seen[part], start)
-                chances = np.take_along_axis(chances, np.maximum(wanted, 0)[..., None], -1)[..., 0]
-                logs = np.where(wanted >= 0, np.log10(np.maximum(chances, 1e-30)), 0).sum(1, dtype=float)
+                logs = attention.log_chances(
+                    weights, self.base[seen[part, start:]], self.classes[seen[part]], np.maximum(wanted, 0), start
+                )
+                logs = np.where(wanted >= 0, logs, 0).sum(1, dtype=float) / np.log(10)
                 totals += np.bincount(owner[part], logs, len(texts))
         return totals
 
@@ -90,23 +99,32 @@ class Lesson:
 
     def __init__(self, model: SubwordModel, rate: float, every: int):
         self.model, self.every = model, every
-        self.counts, self.pairs = np.zeros(len(model.classes)), np.zeros(CLASSES * CLASSES)
+        self.counts, self.pairs = np.zeros(len(model.kinds)), np.zeros((FREQUENT + 1) ** 2)
         self.trainer = attention.Trainer(model.weights, rate)
         self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
-        self.passed = 0
+        self.pairs_seen: list[np.ndarray] = []
+        self.passed = self.buffered = 0
+
+    def finish(self) -> None:
+        """Count the pairs that are waiting; they are counted together as the table is large."""
+        self.pairs += np.bincount(np.concatenate([np.zeros(0, np.int64), *self.pairs_seen]), minlength=len(self.pairs))
+        self.pairs_seen, self.buffered = [], 0
 
     def take(self, ids: np.ndarray) -> None:
         self.counts += np.bincount(ids[1:], minlength=len(self.counts))
-        classes = self.model.classes[ids]
-        self.pairs += np.bincount(classes[:-1] * CLASSES + classes[1:], minlength=CLASSES * CLASSES)
+        kinds = self.model.kinds[ids]
+        self.pairs_seen.append(kinds[:-1] * (FREQUENT + 1) + kinds[1:])
+        self.buffered += len(ids)
+        if self.buffered > 1 << 20:
+            self.finish()
         for start in range(0, len(ids) - WINDOW, WINDOW):
             self.passed += 1
             if self.passed % self.every == 0:
-                self.waiting.append((classes[start : start + WINDOW], classes[start + 1 : start + WINDOW + 1]))
+                self.waiting.append((kinds[start : start + WINDOW], kinds[start + 1 : start + WINDOW + 1]))
         while len(self.waiting) >= BATCH:
             seen, following = map(np.stack, zip(*self.waiting[:BATCH]))
             del self.waiting[:BATCH]
-            self.trainer.step(self.model.bigram, seen, following)
+            self.trainer.step(self.model.base[seen], self.model.classes[seen], self.model.classes[following])
 
 
 def train(texts: DataFrame, ranks_path: str) -> SubwordModel:
@@ -116,12 +134,12 @@ def train(texts: DataFrame, ranks_path: str) -> SubwordModel:
     first = [encode(encoding, text) for text in start]
     size = encoding.max_token_value + 1
     model = SubwordModel(np.bincount(np.concatenate([np.zeros(0, np.int64), *first]), minlength=size))
-    model.use_counts(np.zeros(size), np.zeros((CLASSES, CLASSES)))
     lesson = Lesson(model, 0, 1 << 60)
     for ids in first:
         lesson.take(ids)
-    model.use_counts(lesson.counts, lesson.pairs.reshape(CLASSES, CLASSES))
-    lesson = Lesson(model, 0.01, 4)
+    lesson.finish()
+    model.use_counts(lesson.counts, lesson.pairs.reshape(FREQUENT + 1, -1))
+    lesson = Lesson(model, 0.01, 2)
     for ids in first:
         lesson.take(ids)
     model.weights = lesson.trainer.weights
@@ -132,16 +150,17 @@ def train(texts: DataFrame, ranks_path: str) -> SubwordModel:
         for batch in batches:
             for text in batch.column(0):
                 lesson.take(encode(encoding, text.as_py()))
+        lesson.finish()
         steps = lesson.trainer.steps
         learned = np.concatenate([lesson.counts, lesson.pairs, steps * lesson.trainer.weights.astype(float), [steps]])
         slots = np.flatnonzero(learned)
         yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(learned[slots])], ["slot", "value"])
 
     found = texts.select("text").mapInArrow(teach, "slot long, value double").groupBy("slot").agg(F.sum("value")).toPandas()
-    learned = np.zeros(size + CLASSES**2 + attention.N_WEIGHTS + 1)
+    learned = np.zeros(size + (FREQUENT + 1) ** 2 + attention.N_WEIGHTS + 1)
     learned[found["slot"]] = found.iloc[:, 1]
-    counts, pairs, weights, steps = np.split(learned, np.cumsum([size, CLASSES**2, attention.N_WEIGHTS]))
-    model.use_counts(counts, pairs.reshape(CLASSES, CLASSES))
+    counts, pairs, weights, steps = np.split(learned, np.cumsum([size, (FREQUENT + 1) ** 2, attention.N_WEIGHTS]))
+    model.use_counts(counts, pairs.reshape(FREQUENT + 1, -1))
     if steps[0]:
         model.weights = (weights / steps[0]).astype(np.float32)
     return model

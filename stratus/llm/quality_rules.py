@@ -110,7 +110,9 @@ def with_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "
         ((F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).alias("base_failed"),
     )
     kept = ~F.col("m.base_failed") & _verdict(rules)
-    return step.select("row", measures.alias("m")).select("row.*", F.struct("m.*", kept.alias("kept")).alias("quality"))
+    quality = F.struct("m.*", kept.alias("kept"))
+    # Through a generator, filters on the verdict stay above it and nothing is measured twice.
+    return step.select("row", measures.alias("m")).select("row", F.explode(F.array(quality)).alias("quality")).select("row.*", "quality")
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -120,7 +120,10 @@ def with_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def redact(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
-    """Replace every found span of ``text`` by ``mark``; overlapping spans become one mark."""
+    """Replace every found span of ``text`` by ``mark``; overlapping spans become one mark.
+
+    Null texts stay null, texts without findings stay as they are.
+    """
 
     @F.pandas_udf("string")
     def clean(texts: pd.Series) -> pd.Series:
