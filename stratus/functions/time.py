@@ -18,8 +18,9 @@ def date_lit(text: str) -> Column:
 
 
 def epoch_seconds_to_ts(seconds: Column) -> Column:
-    """Epoch seconds to a UTC TIMESTAMP_NTZ; 0 and NULL give NULL."""
-    return F.timestamp_add("SECOND", F.nullif(seconds, F.lit(0)), F.expr(EPOCH_SQL))
+    """Epoch seconds to a UTC TIMESTAMP_NTZ; 0, NULL and seconds outside years 1 to 9999 give NULL."""
+    usable = F.when(seconds.between(-62135596800, 253402300799) & (seconds != 0), seconds)
+    return F.timestamp_add("SECOND", usable, F.expr(EPOCH_SQL))
 
 
 def utc_wall_time(instant: Column) -> Column:

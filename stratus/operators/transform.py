@@ -55,15 +55,23 @@ _OBJECT_TEXT = r"^\s*\{"
 
 
 def _reply_value(v: Column, path: str, typ: T.DataType) -> Column:
-    """A reply field; integers accept numbers or numeric text and drop fractions toward zero."""
-    if isinstance(typ, T.LongType):
-        return F.try_variant_get(v, path, "decimal(38,6)").try_cast(T.LongType())
-    return F.try_variant_get(v, path, typ.simpleString())
+    """A reply field; numbers may be numeric text but not booleans, integers drop fractions toward zero."""
+    if isinstance(typ, T.StringType):
+        return F.try_variant_get(v, path, "string")
+    wide = "decimal(38,18)" if isinstance(typ, T.LongType) else typ.simpleString()
+    number = F.when(~F.try_variant_get(v, path, "string").isin("true", "false"), F.try_variant_get(v, path, wide))
+    return number.try_cast(typ)
 
 
 def parsed_reply(body: Column) -> Column:
-    """The reply as VARIANT when it is one JSON object, else NULL."""
-    return F.when(body.rlike(_OBJECT_TEXT), F.try_parse_json(body))
+    """The reply as VARIANT when it is one JSON object, else NULL.
+
+    The parser ignores what follows a complete value, so the body is parsed as the first of two
+    array items: text after the object breaks the array or moves its second item.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",1]")))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == "1") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(body.rlike(_OBJECT_TEXT) & alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def with_reply_status(responses: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from stratus.functions.geo import haversine_km
 from stratus.functions.keyed import latest_per_key
 from stratus.functions.ranking import with_position
 from stratus.functions.time import epoch_seconds, job_hour, ntz, seconds_between
+from stratus.operators.transform import parsed_reply
 
 LATEST_CONDITION_COLUMNS = ["location_name", "api_timestamp", "job_id", "temperature", "humidity", "weather_main", "wind_speed"]
 
@@ -218,4 +219,8 @@ def table_counts(spark, tables: dict[str, DataFrame | None]) -> DataFrame:
 
 def rain_last_hour_value():
     """The ``rain.1h`` amount of a reading from its stored reply; NULL when absent or not JSON."""
-    return F.try_variant_get(F.try_parse_json(F.col("raw_response")), "$.rain['1h']", "double")
+    reply = parsed_reply(F.col("raw_response"))
+    return F.when(
+        ~F.try_variant_get(reply, "$.rain['1h']", "string").isin("true", "false"),
+        F.try_variant_get(reply, "$.rain['1h']", "double"),
+    )

@@ -7,6 +7,7 @@ the job there and return what it produced, so source tables are never modified.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -185,18 +186,36 @@ WHERE job_id IS NULL OR job_id NOT IN (SELECT job_id FROM {_CURRENT} WHERE statu
 
 @dataclass
 class TransferResult:
-    rows_path: str
+    rows_path: str | None
     outcomes: DataFrame
     stats: DataFrame
 
 
-def write_lake(rows: DataFrame, lake_root: str, run_time: str, extra_partitions: list[str] | None = None) -> str:
-    """Write one export run's rows to the lake (see :func:`export_partitioned`)."""
-    return export_partitioned(rows, lake_root, run_time, extra_partitions)
+def export_part(store: TableStore, plan: DataFrame, run_time: str) -> tuple[str, DataFrame]:
+    """The folder name for the plan's rows and the plan to carry out under it.
 
-
-def read_lake_run(spark: SparkSession, run_path: str) -> DataFrame:
-    """Rows one export run wrote, with its year/month/day as integers."""
+    The planned keys are recorded before anything is written. An earlier attempt at this run time
+    whose keys all still wait broke off: its plan is taken up again and its folder rewritten, and
+    newer keys wait for the next run. Any other plan gets a folder of its own, so rows that were
+    exported and purged are never replaced.
+    """
+    recorded = store.read_or_none("export_plans", "run string, part string, job_id string")
+    if recorded is not None:
+        waits = plan.select("job_id", F.lit(1).alias("waits"))
+        parts = recorded.where(F.col("run") == run_time).distinct().join(waits, "job_id", "left").groupBy("part")
+        broken = parts.agg((F.count("waits") == F.count("*")).alias("open")).where("open").orderBy("part").first()
+        if broken:
+            keys = recorded.where((F.col("run") == run_time) & (F.col("part") == broken["part"])).select("job_id").distinct()
+            return broken["part"], plan.join(keys, "job_id", "left_semi")
+    part = uuid.uuid4().hex[:12]
+    store.append("export_plans", plan.select(F.lit(run_time).alias("run"), F.lit(part).alias("part"), "job_id"))
+    return part, plan
+
+
+def read_lake_run(spark: SparkSession, run_path: str | None) -> DataFrame:
+    """Rows one export run wrote, with its year/month/day as integers; none if it wrote no file."""
+    if run_path is None:
+        return spark.createDataFrame([], schemas.lake_schema()).select(*schemas.OBSERVATION_COLUMNS, "year", "month", "day")
     df = spark.read.option("basePath", run_path.rsplit("/year=", 1)[0]).parquet(run_path)
     return df.select(*schemas.OBSERVATION_COLUMNS, *[F.col(c).cast("int").alias(c) for c in ("year", "month", "day")])
 
@@ -232,16 +251,20 @@ def transfer_job(store: TableStore, lake_root: str, run_time: str, batch_size: i
     """Export staged documents of jobs awaiting export, log outcomes, purge what was exported.
 
     Only jobs with at least one staged document succeed; the others are logged as
-    ``export_failed`` and keep waiting. Documents are purged only for succeeded jobs.
+    ``export_failed``. Documents are purged only for succeeded jobs. With no job waiting nothing is
+    written.
     """
     ledger, staged = store.read("ledger", schemas.LEDGER_SCHEMA), store.read("staged", schemas.STAGED_SCHEMA)
-    plan = export_plan(ledger, staged, batch_size).checkpoint(eager=True)
+    part, plan = export_part(store, export_plan(ledger, staged, batch_size).checkpoint(eager=True), run_time)
+    plan = plan.checkpoint(eager=True)
     done = plan.where(F.col("outcome") == "exported")
     rows = export_rows(staged, done, run_time)
     if batch_size:
         rows = rows.join(done.select("job_id", "batch_no"), "job_id")
-    run_path = write_lake(rows, lake_root, run_time, ["batch_no"] if batch_size else None)
     stats = export_stats_of(plan).checkpoint(eager=True)
+    run_path = None
+    if stats.first()["exported_rows"]:
+        run_path = export_partitioned(rows, lake_root, run_time, ["batch_no"] if batch_size else None, part)
     append_ledger(store, plan.select("job_id", F.col("outcome").alias("status")), run_time)
     store.replace("staged", staged.join(done.select("job_id"), "job_id", "left_anti"))
     return TransferResult(run_path, plan, stats)

@@ -43,15 +43,16 @@ LAKE_PARTITIONS = ["year", "month", "day", "run"]
 
 
 def export_partitioned(
-    rows: DataFrame, lake_root: str, run_time: str, extra_partitions: list[str] | None = None
+    rows: DataFrame, lake_root: str, run_time: str, extra_partitions: list[str] | None = None, part: str = ""
 ) -> str:
     """Write rows under ``year=YYYY/month=MM/day=DD/run=yyyyMMdd_HHmmss`` of the run time.
 
     Partition values keep their zero padding. Dynamic partition overwrite makes a rerun of the
-    same run replace only its own folder; no rows means no files. Returns the run's folder.
+    same run replace only its own folder; no rows means no files. ``part`` sets apart the folders of
+    one run time that hold different rows. Returns the run's folder.
     """
     r = _dt.datetime.fromisoformat(run_time)
-    run = r.strftime("%Y%m%d_%H%M%S")
+    run = r.strftime("%Y%m%d_%H%M%S") + (f"_{part}" if part else "")
     out = rows.drop("year", "month", "day").withColumns({
         "year": F.lit(f"{r.year:04d}"), "month": F.lit(f"{r.month:02d}"), "day": F.lit(f"{r.day:02d}"),
         "run": F.lit(run),

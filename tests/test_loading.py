@@ -9,6 +9,7 @@ from stratus.operators import lake as LK
 from stratus.plans import loading, operations
 from stratus.session import fresh_work_dir
 from stratus.sources import tables as T
+from stratus.sources.lake import export_partitioned
 from stratus.sources.store import TableStore
 from stratus.streaming import jobs as S
 
@@ -186,7 +187,8 @@ def test_export_rerun_after_crash_replaces_its_run(spark, small):
     plan = operations.export_plan(ledger, staged)
     done = plan.where(F.col("outcome") == "exported")
     want = sorted(map(tuple, LK.export_rows(staged, done, run).collect()), key=str)
-    operations.write_lake(LK.export_rows(staged, done, run), store.path("lake"), run)  # the crashed attempt
+    part, _ = operations.export_part(store, plan, run)
+    export_partitioned(LK.export_rows(staged, done, run), store.path("lake"), run, part=part)  # the crashed attempt
     result = operations.transfer_job(store, store.path("lake"), run)
     rows = operations.read_lake_run(spark, result.rows_path)
     assert rows.count() == result.stats.first().exported_rows == len(want)
@@ -227,3 +229,42 @@ def test_merge_creates_the_warehouse_table(spark, small):
     keys = good.select("job_id").distinct().count()
     assert stats.new_records == keys == stats.total_records
     assert store.read("readings").count() == keys
+
+
+def test_rerun_of_an_export_time_keeps_purged_rows(spark, small):
+    store = TableStore(spark, fresh_work_dir(spark, "t-rerun"))
+    store.copy_from(T.staged(spark, small), "staged")
+    store.copy_from(T.ledger(spark, small), "ledger")
+    run = "2025-06-01 00:15:00"
+    first = operations.transfer_job(store, store.path("lake"), run)
+    kept = operations.read_lake_run(spark, first.rows_path).count()
+    again = operations.transfer_job(store, store.path("lake"), run)  # nothing waits any more
+    assert again.rows_path is None and operations.read_lake_run(spark, None).count() == 0
+    job = store.read("staged", schemas.STAGED_SCHEMA).where("job_id is not null").select("job_id").first()
+    if job:
+        operations.append_ledger(store, spark.createDataFrame([(job["job_id"], "staged")], "job_id string, status string"), run)
+        more = operations.transfer_job(store, store.path("lake"), run)
+        assert more.rows_path != first.rows_path
+    assert operations.read_lake_run(spark, first.rows_path).count() == kept
+
+
+def test_loads_with_one_time_keep_each_others_rows(spark, small):
+    store = TableStore(spark, fresh_work_dir(spark, "t-load-twice"))
+    lake = T.lake_rows(spark, small)
+    half = F.xxhash64("file_path") % 2 == 0
+    loading.load_append_job(store, lake.where(half), "2025-06-01 00:30:00")
+    loading.load_append_job(store, lake, "2025-06-01 00:30:00")
+    both = store.read("readings", schemas.OBSERVATION_SCHEMA).count()
+    loading.load_append_job(store, lake, "2025-06-01 00:30:00")  # nothing new
+    other = TableStore(spark, fresh_work_dir(spark, "t-load-once"))
+    loading.load_append_job(other, lake, "2025-06-01 00:30:00")
+    assert both == store.read("readings").count() == other.read("readings").count()
+
+
+def test_merge_reads_only_touched_dates_and_keeps_empty_keys(spark):
+    row = {c: None for c in schemas.OBSERVATION_COLUMNS}
+    rows = [tuple({**row, "job_id": key}.values()) for key in ("20250401_00_a", "20250402_00_a", "", "")]
+    store = loading.warehouse_store(spark, spark.createDataFrame(rows, schemas.OBSERVATION_SCHEMA), "t-empty-key")
+    source = spark.createDataFrame([rows[0], rows[2], rows[0][:0] + ("x", *rows[0][1:])], schemas.OBSERVATION_SCHEMA)
+    stats = loading.merge_job(store, source, loading.LAKE_MERGE_ORDER).first()
+    assert stats["total_records"] == store.read("readings").count() == 5

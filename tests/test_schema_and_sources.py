@@ -60,7 +60,7 @@ def test_schema_changes_report_and_result(spark):
 def test_setup_applies_additions_with_defaults(spark):
     loading.apply_table_setup(spark, specs(spark), fresh_work_dir(spark, "t-ddl"))
     t = spark.table("db__s.t")
-    assert [f.name for f in t.schema.fields] == ["job_id", "temp", "extra", "snow", "source"]
+    assert [f.name for f in t.schema.fields] == ["job_id", "temp", "extra", "source", "snow"]
     spark.sql("INSERT INTO db__s.t (job_id, temp, extra) VALUES ('x', 1, DATE'2025-01-01')")
     r = spark.table("db__s.t").first()
     assert r.source == "api" and r.snow == 0.0
