@@ -85,23 +85,20 @@ def _linked_groups(described: DataFrame, percent: int) -> DataFrame:
     groups = described.where("n_shingles > 0").groupBy("group_id").agg(
         F.first("n_shingles").alias("n"), F.first("prefix").alias("prefix")
     )
-    listed = groups.select("group_id", F.explode("prefix").alias("shingle"))
+    rest = (F.col("n") - F.size("prefix")).alias("rest")
+    listed = groups.select("group_id", "n", rest, F.explode("prefix").alias("shingle"))
     lists = listed.groupBy("shingle").agg(F.count("*").alias("length"), F.min("group_id").alias("least")).where("length > 1")
     shared = listed.join(lists, "shingle").checkpoint()
     long_lists = shared.where(f"length > {LONG_LIST}").select(F.col("group_id").alias("a"), F.col("least").alias("b"))
-    short = shared.where(f"length <= {LONG_LIST}").select("shingle", "group_id").join(groups, "group_id")
-    x, y = short.alias("x"), short.alias("y")
-    # Shared shingles beyond the prefixes can't be more than the longer remainder.
-    rest = F.greatest(F.col("x.n") - F.size("x.prefix"), F.col("y.n") - F.size("y.prefix"))
-    both = F.size(F.array_intersect("x.prefix", "y.prefix"))
-    close = (
-        (F.col("x.shingle") == F.col("y.shingle"))
-        & (F.col("x.group_id") < F.col("y.group_id"))
-        & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-        & ((100 + percent) * (both + rest) >= percent * (F.col("x.n") + F.col("y.n")))
-    )
-    pairs = x.join(y, close).select(F.col("x.group_id").alias("a"), F.col("y.group_id").alias("b"))
-    return pairs.union(long_lists)
+    short = shared.where(f"length <= {LONG_LIST}")
+    x, y = (short.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("group_id", "n", "rest")]) for side in "xy")
+    met = x.join(y, "shingle").where("x_group_id < y_group_id")
+    met = met.where(100 * F.least("x_n", "y_n") >= percent * F.greatest("x_n", "y_n"))
+    # Two groups share the prefix shingles counted here and at most the longer remainder.
+    pairs = met.groupBy("x_group_id", "y_group_id", "x_n", "y_n", "x_rest", "y_rest").agg(F.count("*").alias("both"))
+    most = F.col("both") + F.greatest("x_rest", "y_rest")
+    pairs = pairs.where((100 + percent) * most >= percent * (F.col("x_n") + F.col("y_n")))
+    return pairs.select(F.col("x_group_id").alias("a"), F.col("y_group_id").alias("b")).union(long_lists)
 
 
 def _links(block: pd.DataFrame, percent: int) -> pd.DataFrame:
