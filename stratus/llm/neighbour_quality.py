@@ -105,5 +105,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
     labels = read_table(spark, root, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    scored = with_quality_score(docs, fit(docs.join(labels, "doc_id")))
+    # Choosing the labels first bounds them, so the texts need no shuffle to meet them.
+    chosen = labels.where("label is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
+    scored = with_quality_score(docs, fit(docs.join(F.broadcast(chosen), "doc_id")))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
