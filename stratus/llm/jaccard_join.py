@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.components import connected_components
@@ -23,8 +23,9 @@ from stratus.session import checkpoint_root
 from stratus.sources.tables import read_table
 
 LONG_LIST = 64  # groups that share a prefix shingle; longer lists are compared in blocks only
-BLOCK = 128
+BLOCK = 256
 COLUMNS = 4096
+MARKS = 1 << 26  # bits of the filter that finds rows to expand, 8 MB
 
 
 def frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +48,7 @@ def frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _with_prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: doc_id, text_id, set_id, n_shingles, group_id and the prefix."""
+    """Per document: doc_id, row_id, set_id, n_shingles, group_id and the prefix."""
     frequent, level = frequent_shingles(docs, width)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,16 +66,20 @@ def _with_prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 sets.append(_fingerprint(shingles))
                 groups.append(_fingerprint(np.append(prefix.view(np.uint64), np.uint64(n))))
                 prefixes.append(prefix)
-            columns = [*batch.select(["doc_id", "text_id"]).columns, pa.array(sets, pa.int64()), pa.array(sizes, pa.int64())]
+            columns = [*batch.select(["doc_id", "row_id"]).columns, pa.array(sets, pa.int64()), pa.array(sizes, pa.int64())]
             columns += [pa.array(groups, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_id", "set_id", "n_shingles", "group_id", "prefix"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row_id", "set_id", "n_shingles", "group_id", "prefix"])
 
     key = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
-    schema = f"doc_id {key}, text_id long, set_id long, n_shingles long, group_id long, prefix array<long>"
+    texts = docs.select("doc_id", "text", _row_id())
+    schema = f"doc_id {key}, row_id long, set_id long, n_shingles long, group_id long, prefix array<long>"
     return texts.mapInArrow(describe, schema)
 
 
+def _row_id() -> Column:
+    return F.xxhash64("doc_id", "text").alias("row_id")
+
+
 def _fingerprint(values: np.ndarray) -> int:
     """A 64-bit hash of a set of hashes, whatever their order."""
     return int(mixed(np.array([mixed(values * np.uint64(3)).sum(dtype=np.uint64) + np.uint64(len(values))])).view(np.int64)[0])
@@ -87,9 +92,10 @@ def _linked_groups(described: DataFrame, percent: int) -> DataFrame:
     )
     rest = (F.col("n") - F.size("prefix")).alias("rest")
     listed = groups.select("group_id", "n", rest, F.explode("prefix").alias("shingle"))
-    lists = listed.groupBy("shingle").agg(F.count("*").alias("length"), F.min("group_id").alias("least")).where("length > 1")
+    lists = listed.groupBy("shingle").agg(F.count("*").alias("length")).where("length > 1")
     shared = listed.join(lists, "shingle").checkpoint()
-    long_lists = shared.where(f"length > {LONG_LIST}").select(F.col("group_id").alias("a"), F.col("least").alias("b"))
+    # The shingle of a long list is a node itself, which connects all groups on the list.
+    long_lists = shared.where(f"length > {LONG_LIST}").select(F.col("group_id").alias("a"), F.col("shingle").alias("b"))
     short = shared.where(f"length <= {LONG_LIST}")
     x, y = (short.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("group_id", "n", "rest")]) for side in "xy")
     met = x.join(y, "shingle").where("x_group_id < y_group_id")
@@ -107,18 +113,22 @@ def _links(block: pd.DataFrame, percent: int) -> pd.DataFrame:
     ids = block["set_id"].to_numpy()
     sets = [np.frombuffer(s, np.int64) for s in block["shingles"]]
     sizes = np.array([len(s) for s in sets])
-    _, column = np.unique(np.concatenate(sets), return_inverse=True)
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(sets)), sizes)
+    # Shingles of a single set add nothing to what two sets have in common.
+    shared = count > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
     order = np.argsort(column, kind="stable")
     column, row = column[order], row[order]
     common = np.zeros((len(sets), len(sets)), np.float32)
-    for first in range(0, int(column[-1]) + 1, COLUMNS):
+    for first in range(0, int(shared.sum()), COLUMNS):
         a, b = np.searchsorted(column, [first, first + COLUMNS])
         part = np.zeros((len(sets), COLUMNS), np.float32)
         part[row[a:b], column[a:b] - first] = 1
         common += part @ part.T
     common = common.astype(np.int64)
     linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    np.fill_diagonal(linked, True)
     root = np.arange(len(sets))
     while True:
         lower = np.where(linked, root[None, :], len(sets)).min(1)
@@ -128,6 +138,19 @@ def _links(block: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"a": ids, "b": ids[root]})[ids != ids[root]]
 
 
+def _marked(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose row_id is among those of ``members``, and few others.
+
+    A bitmap of fixed size keeps most texts that are not needed out of the shuffle.
+    """
+    slot = F.pmod("row_id", F.lit(MARKS))
+    marks = members.select(F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot).alias("bit"))
+    marks = marks.repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    bit = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return texts.join(F.broadcast(marks), (F.bitmap_bucket_number(slot) == F.col("bucket")) & (F.getbit(byte, (bit % 8).cast("int")) == 1), "left_semi")
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Classes of documents linked by a shingle similarity of ``percent`` or more.
 
@@ -140,10 +163,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     clusters = connected_components(_linked_groups(described, percent)).toDF("group_id", "cluster")
 
     # Distinct sets of each cluster; a group of different sets with equal prefixes is one as well.
-    members = described.where("n_shingles > 0").groupBy("group_id", "set_id").agg(F.min("text_id").alias("text_id"))
+    members = described.where("n_shingles > 0").groupBy("group_id", "set_id").agg(F.min("row_id").alias("row_id"))
     mixed_groups = members.groupBy("group_id").count().where("count > 1").select("group_id", F.col("group_id").alias("own"))
     members = members.join(clusters, "group_id", "left").join(mixed_groups, "group_id", "left")
-    members = members.select("set_id", "text_id", F.coalesce("cluster", "own").alias("cluster")).where("cluster is not null").checkpoint()
+    members = members.select("set_id", "row_id", F.coalesce("cluster", "own").alias("cluster")).where("cluster is not null").checkpoint()
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,8 +174,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(sets, pa.binary())], [*batch.schema.names[1:], "shingles"])
 
     blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    texts = docs.select("text", F.xxhash64("text").alias("text_id")).join(members.join(blocks, "cluster"), "text_id")
-    texts = texts.dropDuplicates(["set_id"]).select("text", "set_id", "cluster", "blocks")
+    texts = _marked(docs.select("text", _row_id()), members).join(members.join(blocks, "cluster"), "row_id")
+    texts = texts.dropDuplicates(["row_id"]).select("text", "set_id", "cluster", "blocks")
     sets = texts.mapInArrow(expand, "set_id long, cluster long, blocks int, shingles binary")
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     sets = sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
