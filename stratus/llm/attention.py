@@ -54,15 +54,22 @@ def log_chances(
     weights: dict[str, np.ndarray], base: np.ndarray, seen: np.ndarray, following: np.ndarray, first: int = 0
 ) -> np.ndarray:
     """Log probability of the ``following`` class after each place of the windows from ``first`` on."""
+    def times(values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        """One large product instead of a small one for each window."""
+        return (values.reshape(-1, WIDTH) @ matrix).reshape(*values.shape[:2], -1)
+
     x = weights["embed"][seen] + weights["place"]
-    queries = x[:, first:] @ (weights["q"] * np.float32(WIDTH**-0.5))
-    attention = np.exp(np.minimum(queries @ (x @ weights["k"]).transpose(0, 2, 1) + _MASK[first:], 60))
-    read = attention @ (x @ weights["v"]) / attention.sum(-1, keepdims=True)
-    logits = read @ weights["out"]
+    queries = times(x[:, first:], weights["q"] * np.float32(WIDTH**-0.5))
+    attention = queries @ times(x, weights["k"]).transpose(0, 2, 1)
+    attention += _MASK[first:]
+    np.exp(np.minimum(attention, 60, out=attention), out=attention)
+    read = attention @ times(x, weights["v"])
+    read /= attention @ np.ones((WINDOW, 1), np.float32)
+    logits = times(read, weights["out"])
     logits += base
     np.minimum(logits, 60, out=logits)
     chosen = np.take_along_axis(logits, following[..., None], -1)[..., 0]
-    return chosen - np.log(np.exp(logits, out=logits).sum(-1))
+    return chosen - np.log(np.exp(logits, out=logits) @ np.ones(CLASSES, np.float32))
 
 
 def gradient(weights: dict[str, np.ndarray], base: np.ndarray, seen: np.ndarray, following: np.ndarray) -> np.ndarray:

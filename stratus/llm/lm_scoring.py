@@ -29,6 +29,7 @@ FREQUENT = 1024  # ids whose successors are counted; the rarer ones are one kind
 FIRST_TEXTS = 600  # texts that fix the classes and the common start of all tasks' training
 TRAIN_EVERY = 16  # of a document's windows, how many are passed for one to train on
 BATCH = 64
+SCORED = 16  # windows scored together; their logits stay in the processor's cache
 RANGE_BYTES = 48 << 20
 END_WORD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -83,8 +84,8 @@ class SubwordModel:
         weights = attention.unpack(self.weights)
         for start in (0, WINDOW - attention.STRIDE):
             chosen = np.flatnonzero(first == start)
-            for k in range(0, len(chosen), 256):
-                part = chosen[k : k + 256]
+            for k in range(0, len(chosen), SCORED):
+                part = chosen[k : k + SCORED]
                 wanted = following[part, start:]
                 logs = attention.log_chances(
                     weights, self.base[seen[part, start:]], self.classes[seen[part]], np.maximum(wanted, 0), start
