@@ -22,17 +22,18 @@ from stratus.llm.text_hashes import mixed, shingle_sets
 from stratus.session import checkpoint_root
 from stratus.sources.tables import read_table
 
-LONG_LIST = 64  # groups that share a prefix shingle; longer lists are compared in blocks only
+FREQUENT = 1 << 20  # shingles of known frequency, 16 MB
+OFTEN = 32  # documents that make a shingle frequent
+LONG_LIST = 256  # groups that share a prefix shingle; longer lists are compared in blocks only
 BLOCK = 256
 COLUMNS = 4096
 MARKS = 1 << 26  # bits of the filter that finds rows to expand, 8 MB
 
 
 def frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles in about a thousandth of all documents or more, with the size of their count.
+    """The ``FREQUENT`` most frequent shingles of ``OFTEN`` documents or more, with their count's size.
 
-    There are at most a thousand times as many as an average document has. They only order the
-    prefixes; a shingle missed here costs time, never a link.
+    They only order the prefixes; a shingle missed here costs time, never a link.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,7 +44,7 @@ def frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
             yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["h", "n"])
 
     counts = docs.select("text").mapInArrow(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
-    found = counts.where(F.col("n") >= max(LONG_LIST, docs.count() // 1000)).toPandas().sort_values("h")
+    found = counts.where(F.col("n") >= OFTEN).orderBy(F.desc("n"), "h").limit(FREQUENT).toPandas().sort_values("h")
     return found["h"].to_numpy(np.int64), np.log2(found["n"].to_numpy(float)).astype(np.int64)
 
 
