@@ -95,6 +95,33 @@ SELECT DATE '2025-04-15' AS report_date,
 """
 
 
+def wind_extremes_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Strongest gust, when it blew, and mean wind per place and day, for storm monitoring."""
+    return history.wind_extremes_daily(readings(spark, root))
+
+
+WIND_EXTREMES_DAILY_SQL = f"""
+WITH d AS (SELECT *, CAST(api_timestamp AS DATE) AS day FROM readings WHERE api_timestamp IS NOT NULL),
+g AS (SELECT *, MAX(wind_gust) OVER (PARTITION BY location_name, day) AS top FROM d)
+SELECT location_name, day, MAX(wind_gust) AS max_gust, MIN(api_timestamp) FILTER (WHERE wind_gust = top) AS gust_at,
+       {_mean('wind_speed')} AS avg_wind_speed
+FROM g GROUP BY location_name, day
+"""
+
+
+def daylight_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Daylight length per place and day from sunrise and sunset, for seasonal context."""
+    return history.daylight_hours(readings(spark, root))
+
+
+DAYLIGHT_HOURS_SQL = """
+SELECT location_name, CAST(api_timestamp AS DATE) AS day,
+       AVG(epoch_us(sunset) - epoch_us(sunrise)) FILTER (WHERE sunset > sunrise AND sunset <= sunrise + INTERVAL 24 HOUR)
+         / 3600000000 AS daylight_hours
+FROM readings WHERE api_timestamp IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def daily_summary_all_days(spark: SparkSession, root: str) -> DataFrame:
     """The daily place-and-condition summary for every day in the warehouse at once."""
     return history.daily_summary_all_days(readings(spark, root))
