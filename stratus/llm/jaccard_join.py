@@ -39,9 +39,9 @@ def frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [*shingle_sets(batch.column(0), width)]
-            found, n = np.unique(np.concatenate(sets) if sets else np.zeros(0, np.uint64), return_counts=True)
-            often = n > 1
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["h", "n"])
+            ordered = np.sort(np.concatenate(sets)) if sets else np.zeros(0, np.uint64)
+            found, again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(again + 1)], ["h", "n"])
 
     counts = docs.select("text").mapInArrow(count, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
     found = counts.where(F.col("n") >= OFTEN).orderBy(F.desc("n"), "h").limit(FREQUENT).toPandas().sort_values("h")

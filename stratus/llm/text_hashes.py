@@ -59,6 +59,14 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return mixed(hashes + lengths.astype(np.uint64)), np.searchsorted(starts, offsets)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; sorting beats the hash table of ``np.unique`` on short arrays."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The sorted distinct hashes of each text's ``width``-word shingles.
 
@@ -71,7 +79,7 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
             runs = mixed(runs * _STEP + words[k : k + len(runs)])
         for a, b in zip(first[:-1], first[1:]):
             if b - a >= width:
-                yield np.unique(runs[a : b - width + 1])
+                yield distinct(runs[a : b - width + 1])
             elif b > a:
                 short = np.uint64(b - a)
                 for word in words[a:b]:
