@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.text_hashes import mixed, text_chunks
-from stratus.session import checkpoint_root
+from stratus.session import fresh_work_dir
 from stratus.sources.tables import read_table
 
 LENGTH = 200
@@ -66,7 +66,7 @@ def find_stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, .
     bits = np.uint64(int(len(grams)).bit_length())
     least = _sliding_least((grams >> bits << bits) | place, LENGTH - ANCHOR + 1)
     anchor = (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    text = np.searchsorted(offsets, np.arange(len(anchor)), "right") - 1
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(anchor)]
     inside = np.arange(len(anchor)) + LENGTH <= offsets[text + 1]
     begins = inside.copy()
     begins[1:] &= (anchor[1:] != anchor[:-1]) | ~inside[:-1] | (text[1:] != text[:-1])
@@ -183,14 +183,32 @@ def _cut_windows(batches: Iterator[pd.DataFrame], ranges: int) -> Iterator[pd.Da
             yield pd.DataFrame({"range": [k], "hashes": [hashes[chosen].tobytes()], "places": [where[chosen].tobytes()]})
 
 
-def _count_windows(rows: pd.DataFrame) -> pd.DataFrame:
-    """Spans of the windows in one range that occur more than once."""
+def _count_windows(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
+    """Windows in one range that occur more than once, packed into a row per part of the texts."""
     hashes = np.frombuffer(b"".join(rows["hashes"]), np.uint64)
     places = np.frombuffer(b"".join(rows["places"]), np.int64).reshape(-1, 3)
     _, group, count = np.unique(hashes, return_inverse=True, return_counts=True)
     places = places[(count[group] > 1) & (places[:, 2] == 1)]
-    found = [(text, a, b) for text in np.unique(places[:, 0]) for a, b in _spans(np.sort(places[places[:, 0] == text, 1]))]
-    return pd.DataFrame(found, columns=["text_id", "start", "end"])
+    part = places[:, 0] % parts
+    found = [(k, places[part == k, :2].tobytes()) for k in np.unique(part)]
+    return pd.DataFrame(found, columns=["part", "places"])
+
+
+def _join_windows(rows: pd.DataFrame) -> pd.DataFrame:
+    """Spans of the repeated windows of one part of the texts."""
+    text, start = np.frombuffer(b"".join(rows["places"]), np.int64).reshape(-1, 2).T
+    order = np.lexsort((start, text))
+    text, start = text[order], start[order]
+    cuts = np.flatnonzero((np.diff(text) != 0) | (np.diff(start) > 1))
+    first, last = np.concatenate([[0], cuts + 1]), np.append(cuts, len(start) - 1)
+    return pd.DataFrame({"text_id": text[first], "start": start[first], "end": start[last] + LENGTH})
+
+
+def _written(rows: DataFrame) -> DataFrame:
+    """``rows`` as a compressed table in the shared folder; half the disk of a checkpoint."""
+    path = fresh_work_dir(rows.sparkSession, "passages")
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -205,7 +223,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     stretches = texts.select("text_id", "text").mapInArrow(scan, "text_id long, anchor long, content long, start long, length long")
     shared = stretches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    shared = stretches.join(shared, "anchor").checkpoint()
+    shared = _written(stretches.join(shared, "anchor"))
 
     strings = shared.groupBy("anchor", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("text_id", "start", "length")).alias("at")
@@ -219,7 +237,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         "anchor", "kinds", "single", "text_id", "start", "length",
         F.substring(F.col("text").cast("binary"), F.col("start").cast("int") + 1, F.col("length").cast("int")).alias("bytes"),
     )
-    once = once.dropDuplicates(["text_id", "start"]).checkpoint()
+    once = _written(once.dropDuplicates(["text_id", "start"]))
     sizes = once.agg(F.count("*").alias("n"), F.sum(F.when(F.col("kinds") > CROWD, F.col("length"))).alias("crowded")).first()
     bins = F.pmod(F.xxhash64("anchor"), F.lit(1 + sizes["n"] // BIN)).alias("bin")
     spans = "text_id long, start long, end long"
@@ -228,7 +246,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     crowded = once.where(F.col("kinds") > CROWD).mapInPandas(
         lambda batches: _cut_windows(batches, ranges), "range long, hashes binary, places binary"
     )
-    return whole.union(indexed).union(crowded.groupBy("range").applyInPandas(_count_windows, spans))
+    found = crowded.groupBy("range").applyInPandas(lambda rows: _count_windows(rows, ranges), "part long, places binary")
+    return whole.union(indexed).union(found.groupBy("part").applyInPandas(_join_windows, spans))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,7 +275,6 @@ def without_repeats(docs: DataFrame, carry: str = "doc_id") -> DataFrame:
     nothing. Null texts are empty, and texts shorter than ``LENGTH`` bytes stay whole. Cuts may
     split a character.
     """
-    checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(carry).alias("row"), F.coalesce("text", F.lit("")).alias("text")).withColumn("text_id", F.xxhash64("text"))
     spans = repeated_spans(texts).groupBy("text_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     joined = texts.join(spans, "text_id", "left").select(F.struct("row", F.octet_length("text").alias("n")).alias("row"), "text", "spans")

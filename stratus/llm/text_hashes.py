@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 19  # arrays of 8 bytes per byte of text then stay in the cache
 _random = np.random.default_rng(20240229)
 _BYTE = _random.integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
@@ -28,7 +28,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """First row, bytes and row offsets of runs of texts of a few MB; nulls are empty texts."""
+    """First row, bytes and row offsets of runs of texts of half a MB or one text; nulls are empty texts."""
     column = pc.fill_null(column, "").cast(pa.large_string())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
