@@ -12,6 +12,7 @@ CLASSES = 128
 WINDOW = 64
 STRIDE = 48
 WIDTH = 16
+TOGETHER = 16  # windows worked on at once; their logits stay in the processor's cache
 
 _SHAPES = {"embed": (CLASSES, WIDTH), "place": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH), "out": (WIDTH, CLASSES)}
 N_WEIGHTS = sum(a * b for a, b in _SHAPES.values())
@@ -30,13 +31,6 @@ def unpack(flat: np.ndarray) -> dict[str, np.ndarray]:
     return {name: part.reshape(shape) for (name, shape), part in zip(_SHAPES.items(), np.split(flat, ends))}
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(-1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(-1, keepdims=True)
-    return x
-
-
 def windows_of(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Overlapping windows over a sequence of classes, and from which place each one scores.
 
@@ -50,22 +44,23 @@ def windows_of(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return padded[starts[:, None] + np.arange(WINDOW)], np.where(starts > 0, WINDOW - STRIDE, 0)
 
 
+def _times(values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """One large product instead of a small one for each window."""
+    return (values.reshape(-1, values.shape[-1]) @ matrix).reshape(*values.shape[:2], -1)
+
+
 def log_chances(
     weights: dict[str, np.ndarray], base: np.ndarray, seen: np.ndarray, following: np.ndarray, first: int = 0
 ) -> np.ndarray:
     """Log probability of the ``following`` class after each place of the windows from ``first`` on."""
-    def times(values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-        """One large product instead of a small one for each window."""
-        return (values.reshape(-1, WIDTH) @ matrix).reshape(*values.shape[:2], -1)
-
     x = weights["embed"][seen] + weights["place"]
-    queries = times(x[:, first:], weights["q"] * np.float32(WIDTH**-0.5))
-    attention = queries @ times(x, weights["k"]).transpose(0, 2, 1)
+    queries = _times(x[:, first:], weights["q"] * np.float32(WIDTH**-0.5))
+    attention = queries @ _times(x, weights["k"]).transpose(0, 2, 1)
     attention += _MASK[first:]
     np.exp(np.minimum(attention, 60, out=attention), out=attention)
-    read = attention @ times(x, weights["v"])
+    read = attention @ _times(x, weights["v"])
     read /= attention @ np.ones((WINDOW, 1), np.float32)
-    logits = times(read, weights["out"])
+    logits = _times(read, weights["out"])
     logits += base
     np.minimum(logits, 60, out=logits)
     chosen = np.take_along_axis(logits, following[..., None], -1)[..., 0]
@@ -73,24 +68,33 @@ def log_chances(
 
 
 def gradient(weights: dict[str, np.ndarray], base: np.ndarray, seen: np.ndarray, following: np.ndarray) -> np.ndarray:
-    """Gradient of the mean log loss, flat like the weights."""
+    """Gradient of the summed log loss, flat like the weights; places followed by -1 have no loss."""
     scale = np.float32(WIDTH**-0.5)
     x = weights["embed"][seen] + weights["place"]
-    q, k, v = x @ weights["q"], x @ weights["k"], x @ weights["v"]
-    attention = _softmax(q @ k.transpose(0, 2, 1) * scale + _MASK)
+    q, k, v = _times(x, weights["q"] * scale), _times(x, weights["k"]), _times(x, weights["v"])
+    attention = q @ k.transpose(0, 2, 1)
+    attention += _MASK
+    np.exp(np.minimum(attention, 60, out=attention), out=attention)
+    attention /= attention @ np.ones((WINDOW, 1), np.float32)
     read = attention @ v
-    error = _softmax(read @ weights["out"] + base)
-    np.put_along_axis(error, following[..., None], np.take_along_axis(error, following[..., None], -1) - 1, -1)
-    error /= following.size
-    d_read = error @ weights["out"].T
-    d_attention = d_read @ v.transpose(0, 2, 1)
-    d_scores = attention * (d_attention - (d_attention * attention).sum(-1, keepdims=True)) * scale
-    d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_read
-    d_x = d_q @ weights["q"].T + d_k @ weights["k"].T + d_v @ weights["v"].T
-    d_embed = np.zeros(_SHAPES["embed"], np.float32)
-    np.add.at(d_embed, seen.ravel(), d_x.reshape(-1, WIDTH))
+    error = _times(read, weights["out"])
+    error += base
+    np.exp(np.minimum(error, 60, out=error), out=error)
+    error = error.reshape(-1, CLASSES)
+    known = following.ravel() >= 0
+    error *= (known / (error @ np.ones(CLASSES, np.float32)))[:, None].astype(np.float32)
+    error[np.flatnonzero(known), following.ravel()[known]] -= 1
+    d_read = (error @ weights["out"].T).reshape(read.shape)
+    d_scores = d_read @ v.transpose(0, 2, 1)
+    # What a place read, times its slope, is the mean slope of its attention.
+    d_scores -= (d_read * read).sum(-1, keepdims=True)
+    d_scores *= attention
+    d_q, d_k, d_v = d_scores @ k * scale, d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_read
+    d_x = _times(d_q, weights["q"].T) + _times(d_k, weights["k"].T) + _times(d_v, weights["v"].T)
+    one_hot = np.zeros((seen.size, CLASSES), np.float32)
+    one_hot[np.arange(seen.size), seen.ravel()] = 1
     flat_x = x.reshape(-1, WIDTH)
-    parts = [d_embed, d_x.sum(0), *(flat_x.T @ d.reshape(-1, WIDTH) for d in (d_q, d_k, d_v)), read.reshape(-1, WIDTH).T @ error.reshape(-1, CLASSES)]
+    parts = [one_hot.T @ d_x.reshape(-1, WIDTH), d_x.sum(0), *(flat_x.T @ d.reshape(-1, WIDTH) for d in (d_q, d_k, d_v)), read.reshape(-1, WIDTH).T @ error]
     return np.concatenate([part.ravel() for part in parts])
 
 
@@ -101,8 +105,13 @@ class Trainer:
         self.weights, self.rate, self.steps = weights.copy(), rate, 0
         self.mean, self.square = np.zeros_like(weights), np.zeros_like(weights)
 
-    def step(self, base: np.ndarray, seen: np.ndarray, following: np.ndarray) -> None:
-        slope = gradient(unpack(self.weights), base, seen, following)
+    def step(self, base: np.ndarray, kinds: np.ndarray, classes: np.ndarray, following: np.ndarray) -> None:
+        """Learn from windows of ``kinds``, whose rows in ``base`` and ``classes`` say what is known of them."""
+        weights, slope = unpack(self.weights), np.zeros_like(self.weights)
+        for k in range(0, len(kinds), TOGETHER):
+            part = kinds[k : k + TOGETHER]
+            slope += gradient(weights, base[part], classes[part], following[k : k + TOGETHER])
+        slope /= np.float32((following >= 0).sum())
         self.steps += 1
         self.mean += 0.1 * (slope - self.mean)
         self.square += 0.01 * (slope**2 - self.square)

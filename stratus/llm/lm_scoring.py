@@ -2,8 +2,9 @@
 
 Subword ids fall into classes. A small attention model predicts the class of the next id from a
 window of earlier ones; within its class an id has its share of what follows the last id in
-the training corpus. Overlapping windows score every id once. Counts come from every training document, and every task trains the
-attention weights on windows of its own documents before they are averaged.
+the training corpus. Overlapping windows score every id once. Counts come from every training
+document, and every task trains the attention weights on all windows of its own documents before
+they are averaged.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ CLASSES, WINDOW = attention.CLASSES, attention.WINDOW
 OWN_CLASS = 96  # most frequent ids, each with a class of its own
 FREQUENT = 1024  # ids whose successors are counted; the rarer ones are one kind and one class
 FIRST_TEXTS = 600  # texts that fix the classes and the common start of all tasks' training
-TRAIN_EVERY = 16  # of a document's windows, how many are passed for one to train on
+TASK_IDS = 1 << 21  # ids that a training task has at least, if there are as many
 BATCH = 64
 SCORED = 16  # windows scored together; their logits stay in the processor's cache
 RANGE_BYTES = 48 << 20
@@ -44,23 +45,26 @@ class SubwordModel:
     """Kinds of ids (a frequent id, or all rare ones), their classes and the learned probabilities."""
 
     def __init__(self, counts: np.ndarray):
+        self.counts, self.frequent = counts, FREQUENT
         rank = np.empty(len(counts), np.int64)
         rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
-        self.kinds = np.minimum(rank, FREQUENT)
+        self.kinds = np.minimum(rank, self.frequent)
         # Kinds of similar frequency share a class.
-        kind = np.arange(FREQUENT + 1)
-        band = np.log(np.maximum(kind, OWN_CLASS) / OWN_CLASS) / np.log(FREQUENT / OWN_CLASS) * (CLASSES - OWN_CLASS - 1)
+        kind = np.arange(self.frequent + 1)
+        band = np.log(np.maximum(kind, OWN_CLASS) / OWN_CLASS) / np.log(self.frequent / OWN_CLASS) * (CLASSES - OWN_CLASS - 1)
         self.classes = np.where(kind < OWN_CLASS, kind, OWN_CLASS + band.astype(np.int64))
-        self.classes[FREQUENT] = CLASSES - 1
+        self.classes[self.frequent] = CLASSES - 1
         self.weights = attention.first_weights()
 
-    def use_counts(self, counts: np.ndarray, pairs: np.ndarray) -> None:
+    def use_pairs(self, pairs: np.ndarray) -> None:
         """Set the frequencies of ids and of kinds after kinds; none has probability 0."""
-        smooth = counts + 0.5
-        share = np.bincount(self.kinds, smooth, FREQUENT + 1)
-        self.rare = np.log10(np.where(self.kinds == FREQUENT, smooth / share[FREQUENT], 1)).astype(np.float32)
+        pairs = pairs.reshape(self.frequent + 1, -1)
+        smooth = self.counts + 0.5
+        share = np.bincount(self.kinds, smooth, self.frequent + 1)
+        rare = self.kinds == self.frequent
+        self.rare = np.log10(np.where(rare, smooth / share[self.frequent], 1)).astype(np.float32)
         totals = np.bincount(self.classes, share, CLASSES)
-        after = np.zeros((FREQUENT + 1, CLASSES))
+        after = np.zeros((self.frequent + 1, CLASSES))
         np.add.at(after.T, self.classes, pairs.T)
         within = (pairs + 5 * share / totals[self.classes]) / (after[:, self.classes] + 5)
         self.within = np.log10(within).astype(np.float32)
@@ -96,72 +100,113 @@ class SubwordModel:
 
 
 class Lesson:
-    """Counts and trains on id sequences as they come."""
+    """Counts pairs of kinds and trains on every window of the id sequences as they come."""
 
-    def __init__(self, model: SubwordModel, rate: float, every: int):
-        self.model, self.every = model, every
-        self.counts, self.pairs = np.zeros(len(model.kinds)), np.zeros((FREQUENT + 1) ** 2)
+    def __init__(self, model: SubwordModel, rate: float):
+        self.model = model
+        self.pairs = np.zeros((model.frequent + 1) ** 2)
         self.trainer = attention.Trainer(model.weights, rate)
         self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
         self.pairs_seen: list[np.ndarray] = []
-        self.passed = self.buffered = 0
-
-    def finish(self) -> None:
-        """Count the pairs that are waiting; they are counted together as the table is large."""
-        self.pairs += np.bincount(np.concatenate([np.zeros(0, np.int64), *self.pairs_seen]), minlength=len(self.pairs))
-        self.pairs_seen, self.buffered = [], 0
+        self.windows = self.buffered = 0
 
     def take(self, ids: np.ndarray) -> None:
-        self.counts += np.bincount(ids[1:], minlength=len(self.counts))
         kinds = self.model.kinds[ids]
-        self.pairs_seen.append(kinds[:-1] * (FREQUENT + 1) + kinds[1:])
+        self.pairs_seen.append(kinds[:-1] * (self.model.frequent + 1) + kinds[1:])
         self.buffered += len(ids)
         if self.buffered > 1 << 20:
-            self.finish()
-        for start in range(0, len(ids) - WINDOW, WINDOW):
-            self.passed += 1
-            if self.passed % self.every == 0:
-                self.waiting.append((kinds[start : start + WINDOW], kinds[start + 1 : start + WINDOW + 1]))
-        while len(self.waiting) >= BATCH:
-            seen, following = map(np.stack, zip(*self.waiting[:BATCH]))
-            del self.waiting[:BATCH]
-            self.trainer.step(self.model.base[seen], self.model.classes[seen], self.model.classes[following])
-
-
-def train(texts: DataFrame, ranks_path: str) -> SubwordModel:
-    """Learn from all rows of ``text``; null and empty texts teach only the end mark."""
-    encoding = load_encoding(ranks_path)
-    start = texts.select("text").orderBy(F.xxhash64("text")).limit(FIRST_TEXTS).toPandas()["text"]
-    first = [encode(encoding, text) for text in start]
-    size = encoding.max_token_value + 1
-    model = SubwordModel(np.bincount(np.concatenate([np.zeros(0, np.int64), *first]), minlength=size))
-    lesson = Lesson(model, 0, 1 << 60)
+            self._count()
+        # The last window is padded; nothing is learned from what follows there.
+        n = len(ids) - 1
+        count = -(-n // WINDOW)
+        seen, following = np.zeros(count * WINDOW, np.int64), np.full(count * WINDOW, -1)
+        seen[:n], following[:n] = kinds[:-1], self.model.classes[kinds[1:]]
+        self.waiting.append((seen.reshape(-1, WINDOW), following.reshape(-1, WINDOW)))
+        self.windows += count
+        if self.windows >= BATCH:
+            self._train(BATCH)
+
+    def finish(self) -> None:
+        """Count and train on what still waits."""
+        self._count()
+        self._train(1)
+
+    def _count(self) -> None:
+        """Count the pairs that are waiting; they are counted together as the table is large."""
+        if self.pairs_seen:
+            self.pairs += np.bincount(np.concatenate(self.pairs_seen), minlength=len(self.pairs))
+        self.pairs_seen, self.buffered = [], 0
+
+    def _train(self, least: int) -> None:
+        """Take steps until fewer than ``least`` windows wait."""
+        if not self.waiting:
+            return
+        seen, following = map(np.concatenate, zip(*self.waiting))
+        at = 0
+        while len(seen) - at >= least:
+            self.trainer.step(self.model.base, seen[at : at + BATCH], self.model.classes, following[at : at + BATCH])
+            at += BATCH
+        self.waiting = [(seen[at:], following[at:])] if at < len(seen) else []
+        self.windows = max(0, len(seen) - at)
+
+
+def _sums(learned: np.ndarray) -> pa.RecordBatch:
+    slots = np.flatnonzero(learned)
+    return pa.RecordBatch.from_arrays([pa.array(slots), pa.array(learned[slots].astype(float))], ["slot", "value"])
+
+
+def _add_slots(parts: DataFrame, size: int) -> np.ndarray:
+    """Sum the arrays that the tasks gave as slots and values."""
+    found, total = parts.groupBy("slot").agg(F.sum("value")).toPandas(), np.zeros(size)
+    total[found["slot"]] = found.iloc[:, 1]
+    return total
+
+
+def _sequences(column: pa.Array | pd.Series) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer() if isinstance(x, pa.Scalar) else x, np.uint32) for x in column]
+
+
+def train(texts: DataFrame, size: int) -> SubwordModel:
+    """Learn from all rows of ``texts``: text_id and ids below ``size``, packed as 32-bit numbers."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size)
+        for batch in batches:
+            following = [ids[1:] for ids in _sequences(batch.column(0))]
+            counts += np.bincount(np.concatenate([np.zeros(0, np.uint32), *following]), minlength=size)
+        yield _sums(counts)
+
+    start = texts.orderBy("text_id").limit(FIRST_TEXTS).select("ids").toPandas()["ids"]
+    first = _sequences(start)
+    model = SubwordModel(np.bincount(np.concatenate([np.zeros(0, np.uint32), *[ids[1:] for ids in first]]), minlength=size))
+    model.counts = _add_slots(texts.select("ids").mapInArrow(count, "slot long, value double"), size)
+    pairs = np.zeros((model.frequent + 1) ** 2)
     for ids in first:
-        lesson.take(ids)
-    lesson.finish()
-    model.use_counts(lesson.counts, lesson.pairs.reshape(FREQUENT + 1, -1))
-    lesson = Lesson(model, 0.01, 2)
+        kinds = model.kinds[ids]
+        np.add.at(pairs, kinds[:-1] * (model.frequent + 1) + kinds[1:], 1)
+    model.use_pairs(pairs)
+    lesson = Lesson(model, 0.01)
     for ids in first:
         lesson.take(ids)
+    lesson.finish()
     model.weights = lesson.trainer.weights
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, lesson = load_encoding(ranks_path), Lesson(shared.value, 0.001, TRAIN_EVERY)
+        lesson = Lesson(shared.value, 0.001)
         for batch in batches:
-            for text in batch.column(0):
-                lesson.take(encode(encoding, text.as_py()))
+            for ids in _sequences(batch.column(0)):
+                lesson.take(ids)
         lesson.finish()
         steps = lesson.trainer.steps
-        learned = np.concatenate([lesson.counts, lesson.pairs, steps * lesson.trainer.weights.astype(float), [steps]])
-        slots = np.flatnonzero(learned)
-        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(learned[slots])], ["slot", "value"])
-
-    found = texts.select("text").mapInArrow(teach, "slot long, value double").groupBy("slot").agg(F.sum("value")).toPandas()
-    learned = np.zeros(size + (FREQUENT + 1) ** 2 + attention.N_WEIGHTS + 1)
-    learned[found["slot"]] = found.iloc[:, 1]
-    counts, pairs, weights, steps = np.split(learned, np.cumsum([size, (FREQUENT + 1) ** 2, attention.N_WEIGHTS]))
-    model.use_counts(counts, pairs.reshape(FREQUENT + 1, -1))
+        yield _sums(np.concatenate([lesson.pairs, steps * lesson.trainer.weights.astype(float), [steps]]))
+
+    # Small partitions are taught together, so that a task's weights have something to learn from.
+    taught = texts.select("ids").coalesce(1 + int(model.counts.sum()) // TASK_IDS)
+    n_pairs = (model.frequent + 1) ** 2
+    learned = _add_slots(taught.mapInArrow(teach, "slot long, value double"), n_pairs + attention.N_WEIGHTS + 1)
+    pairs, weights, steps = np.split(learned, np.cumsum([n_pairs, attention.N_WEIGHTS]))
+    model.use_pairs(pairs)
     if steps[0]:
         model.weights = (weights / steps[0]).astype(np.float32)
     return model
@@ -257,15 +302,22 @@ def score_texts(docs: DataFrame, training: Column, ranks_path: str) -> DataFrame
     checkpoint_root(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), training.alias("training"))
     texts = texts.withColumn("text_id", F.xxhash64("text"))
-    model = docs.sparkSession.sparkContext.broadcast(train(texts.where("training"), ranks_path))
+
+    def pack_ids(column: pd.Series) -> pd.Series:
+        encoding = load_encoding(ranks_path)
+        return column.map(lambda text: encode(encoding, text).astype(np.uint32).tobytes())
+
+    # Subwords are found once; counting, training and scoring read them again.
+    ids = F.pandas_udf(pack_ids, "binary")("text").alias("ids")
+    encoded = texts.select("doc_id", "training", "text_id", ids).checkpoint()
+    size = load_encoding(ranks_path).max_token_value + 1
+    model = docs.sparkSession.sparkContext.broadcast(train(encoded.where("training"), size))
 
     def score(column: pd.Series) -> pd.Series:
-        encoding, scores = load_encoding(ranks_path), []
-        for k in range(0, len(column), 64):
-            scores.append(model.value.score([encode(encoding, text) for text in column.iloc[k : k + 64]]))
+        scores = [model.value.score(_sequences(column.iloc[k : k + 64])) for k in range(0, len(column), 64)]
         return pd.Series(np.concatenate(scores) if scores else np.zeros(0))
 
-    scored = texts.select("doc_id", "training", "text_id", F.pandas_udf(score, "double")("text").alias("score"))
+    scored = encoded.select("doc_id", "training", "text_id", F.pandas_udf(score, "double")("ids").alias("score"))
     return scored.join(word_scores(texts), "text_id").drop("text_id")
 
 
