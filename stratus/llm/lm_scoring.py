@@ -26,8 +26,9 @@ from stratus.sources.tables import read_table
 
 CLASSES, WINDOW = attention.CLASSES, attention.WINDOW
 OWN_CLASS = 96  # most frequent ids, each with a class of its own
-FREQUENT = 1024  # ids whose successors are counted; the rarer ones are one kind and one class
-FIRST_TEXTS = 600  # texts that fix the classes and the common start of all tasks' training
+FREQUENT = 1024  # ids whose successors are counted in a corpus of up to FREQUENT_FROM ids
+FREQUENT_FROM = 1 << 26
+FIRST_TEXTS = 600  # different texts that all tasks' training starts from
 TASK_IDS = 1 << 21  # ids that a training task has at least, if there are as many
 BATCH = 64
 SCORED = 16  # windows scored together; their logits stay in the processor's cache
@@ -41,11 +42,19 @@ def encode(encoding, text: str | None) -> np.ndarray:
     return np.concatenate([[encoding.max_token_value], ids, [encoding.max_token_value]]).astype(np.int64)
 
 
+def frequent_ids(total: float, size: int) -> int:
+    """How many of ``size`` ids have their successors counted in a corpus of ``total`` ids.
+
+    The table of pairs grows with the square root of the corpus.
+    """
+    return min(size, int(FREQUENT * max(1.0, total / FREQUENT_FROM) ** 0.25))
+
+
 class SubwordModel:
     """Kinds of ids (a frequent id, or all rare ones), their classes and the learned probabilities."""
 
     def __init__(self, counts: np.ndarray):
-        self.counts, self.frequent = counts, FREQUENT
+        self.counts, self.frequent = counts, frequent_ids(counts.sum(), len(counts))
         rank = np.empty(len(counts), np.int64)
         rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
         self.kinds = np.minimum(rank, self.frequent)
@@ -176,10 +185,10 @@ def train(texts: DataFrame, size: int) -> SubwordModel:
             counts += np.bincount(np.concatenate([np.zeros(0, np.uint32), *following]), minlength=size)
         yield _sums(counts)
 
-    start = texts.orderBy("text_id").limit(FIRST_TEXTS).select("ids").toPandas()["ids"]
-    first = _sequences(start)
-    model = SubwordModel(np.bincount(np.concatenate([np.zeros(0, np.uint32), *[ids[1:] for ids in first]]), minlength=size))
-    model.counts = _add_slots(texts.select("ids").mapInArrow(count, "slot long, value double"), size)
+    model = SubwordModel(_add_slots(texts.select("ids").mapInArrow(count, "slot long, value double"), size))
+    chosen = [r[0] for r in texts.select("text_id").distinct().orderBy("text_id").limit(FIRST_TEXTS).collect()]
+    start = texts.where(F.col("text_id").isin(chosen)).groupBy("text_id").agg(F.first("ids").alias("ids"))
+    first = _sequences(start.toPandas().sort_values("text_id")["ids"])
     pairs = np.zeros((model.frequent + 1) ** 2)
     for ids in first:
         kinds = model.kinds[ids]
