@@ -10,7 +10,7 @@ import numpy as np
 
 CLASSES = 128
 WINDOW = 64
-STRIDE = 48
+STRIDE = 32
 WIDTH = 16
 TOGETHER = 16  # windows worked on at once; their logits stay in the processor's cache
 
