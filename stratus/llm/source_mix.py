@@ -1,9 +1,10 @@
 """Mixing sources to target weights with Sainte-Laguë apportionment.
 
 The mix consists of equal blocks of words. Each output shard's blocks go to the sources by
-highest quotients, so every source has a whole number of blocks in every shard. A source's
-documents stand in a seeded order that repeats when it ends; its blocks are cut from that stream
-from a seeded place on, so no document is used again before all others have been used.
+highest quotients, so every source has a whole number of blocks in every shard. What is missing
+to its target is one partial block more, in a shard that its name picks. A source's documents stand
+in a seeded order that repeats when it ends; its blocks are cut from that stream from a seeded
+place on, so no document is used again before all others have been used.
 """
 
 from __future__ import annotations
@@ -75,9 +76,12 @@ def plan_mix(
     block = max(1, int(sizes.sum()) // BLOCKS)
     seats, caps = int(sizes.sum()) // block, MAX_REPEATS * sizes // block
     ends = block * np.array([apportion(targets, caps, seats * (k + 1) // shards) for k in range(shards)])
+    missing = np.maximum(np.floor(targets), targets > 0).astype(np.int64) - ends[-1]
     plan = []
     for i, (name, size) in enumerate(zip(names, sizes.tolist())):
-        first = zlib.crc32(f"{seed}:{name}".encode()) % max(1, size // block) * block
+        drawn = zlib.crc32(f"{seed}:{name}".encode())
+        ends[drawn % shards :, i] += max(0, missing[i])
+        first = drawn % max(1, size // block) * block
         plan.append((name, size, float(targets[i]), first, int(ends[-1, i]), ends[:, i].tolist()))
     return plan
 
@@ -91,11 +95,12 @@ def _read_until(point: Column) -> Column:
 def mix(
     docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), seed: int = 0, shards: int = 8, carry: Sequence[str] | None = None
 ) -> DataFrame:
-    """Add a struct column ``mix``: size, source_size, target, taken and shard of each document.
+    """Add a struct column ``mix``: size, source_size, target, taken, shard and opens of each document.
 
     ``size`` counts words (null text: 0) and ``taken`` the words that the mix takes of the
-    document, repeats included; ``shard`` is where they start, null if nothing is taken. Sources in
-    code point order, null last, weigh ``weights`` in turn. One row per source reaches the driver.
+    document, repeats included; ``shard`` is where they start, null if nothing is taken; ``opens``
+    marks the document in which the words taken of its source begin. Sources in code point order,
+    null last, weigh ``weights`` in turn. One row per source reaches the driver.
     The order depends on the seed, doc_id and text alone; repeated rows are separate documents.
     ``carry`` names the columns to return (default: all); an older ``mix`` column is replaced.
     """
@@ -130,14 +135,19 @@ def mix(
     ahead = F.pmod(F.col("start") - F.col("first"), "source_size")
     ahead = F.when(ahead + F.col("size") > F.col("source_size"), 0).otherwise(ahead)
     shard = F.when(F.col("taken") > 0, F.size(F.filter("shard_ends", lambda end: end <= ahead)))
+    opens = ((F.col("taken") > 0) & (ahead == 0)).alias("opens")
     return placed.select(
-        "row.*", F.struct("size", "source_size", "target", "taken", shard.alias("shard")).alias("mix")
+        "row.*", F.struct("size", "source_size", "target", "taken", shard.alias("shard"), opens).alias("mix")
     )
 
 
 def materialize(mixed: DataFrame) -> DataFrame:
-    """Repeat each document of ``mix`` as often as the mix takes it, to the nearest whole time."""
+    """Repeat each document of ``mix`` as often as the mix takes it, to the nearest whole time.
+
+    The document that opens its source's words is there at least once, so no source is lost.
+    """
     times = F.round(F.col("mix.taken") / F.greatest("mix.size", F.lit(1))).cast("int")
+    times = F.greatest(times, F.col("mix.opens").cast("int"))
     columns = [c for c in mixed.columns if c != "mix"]
     return mixed.select(*columns, F.explode(F.array_repeat(F.lit(0), times)).alias("_")).select(*columns)
 
