@@ -38,17 +38,23 @@ WINDOW = 20
 
 class CharacterClass(NamedTuple):
     """Candidate strings of one alphabet, the entropy (bits a character) that makes them suspicious
-    and the character kinds that a window must mix."""
+    and the character kinds that a window must mix. If ``whole``, one such window gives away the
+    whole string."""
 
     candidate: re.Pattern
     bits: float
     mixes: tuple[re.Pattern, ...]
+    whole: bool = False
 
 
 _LOWER, _UPPER, _DIGIT = re.compile("[a-z]"), re.compile("[A-Z]"), re.compile("[0-9]")
 CLASSES = (
     CharacterClass(re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{20,}"), 3.0, (_DIGIT, re.compile("[A-Fa-f]"))),
     CharacterClass(re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"), 3.7, (_LOWER, _UPPER, _DIGIT)),
+    # Keys in one case: digits on both sides of letters, which joined words with a number lack, and
+    # a letter that hexadecimal has not.
+    CharacterClass(re.compile(r"(?<![a-z0-9])[a-z0-9]{20,}"), 3.5, (re.compile("[0-9][a-z]+[0-9]"), re.compile("[g-z]")), True),
+    CharacterClass(re.compile(r"(?<![A-Z0-9])[A-Z0-9]{20,}"), 3.4, (re.compile("[0-9][A-Z]+[0-9]"), re.compile("[G-Z]")), True),
 )
 # Strings that look random but are public: UUIDs, dated or placeholder names, links' paths.
 ALLOWED = re.compile(
@@ -80,6 +86,9 @@ def entropy_spans(text: str, kind: CharacterClass) -> Iterator[tuple[int, int]]:
                 continue
             if not all(m.search(word, first, i + 1) for m in kind.mixes):
                 continue
+            if kind.whole:
+                start, end = 0, len(word)
+                break
             if start >= 0 and first > end:
                 yield match.start() + start, match.start() + end
                 start = -1
