@@ -10,8 +10,7 @@ from stratus.functions.text import timestamp_from_text
 from stratus.functions.time import ntz
 from stratus.operators.keyed import select_pending
 from stratus.operators.transform import conform_by_name, drop_internal_columns, format_timestamps, split_rejects
-
-FILE_KEY = ["file_path", "file_size", "file_modification_time"]
+from stratus.schemas import FILE_KEY
 
 
 def partition_date():

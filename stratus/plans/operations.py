@@ -1,8 +1,8 @@
 """Ledger and staging-store jobs: job status, backlogs, export to the lake, purge, gauges.
 
 Jobs that change tables run against a :class:`TableStore`. The ``(spark, root)`` query
-functions copy the tables a job changes into a fresh store under ``spark.checkpoint.dir``, run
-the job there and return what it produced, so source tables are never modified.
+functions start a fresh store under ``spark.checkpoint.dir`` from the given tables, run the job
+there and return what it produced; the tables themselves are read in place and never modified.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from stratus import schemas
 from stratus.functions.time import ntz
 from stratus.operators import ledger as L
 from stratus.operators import warehouse as W
+from stratus.operators.keyed import filter_documents
 from stratus.operators.lake import export_rows
 from stratus.plans.defaults import (
     BACKLOG_FIRST, BACKLOG_LAST, EXPORT_BATCH, EXPORT_RUN, PUBLISH_INSTANT, WAITING_LIMIT, WAITING_STAGE,
@@ -24,8 +25,7 @@ from stratus.plans.defaults import (
 from stratus.session import fresh_work_dir
 from stratus.sources import tables as T
 from stratus.sources.lake import export_partitioned
-from stratus.sources.store import TableStore
-
+from stratus.sources.store import TableStore, folder_exists
 
 
 def job_status(spark: SparkSession, root: str) -> DataFrame:
@@ -124,10 +124,9 @@ SELECT * FROM o WHERE NOT COALESCE(CASE
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the staging store and the warehouse; a missing table counts 0."""
-    store = TableStore(spark, root)
+    readers = {"staged": T.staged, "readings": T.readings}
     return W.table_counts(spark, {
-        "staged": store.read_or_none("staged.parquet"),
-        "readings": store.read_or_none("readings.parquet"),
+        name: reader(spark, root) if folder_exists(spark, T.table_path(root, name)) else None for name, reader in readers.items()
     })
 
 
@@ -141,39 +140,45 @@ UNION ALL SELECT 'readings', COUNT(*) FROM readings
 # Jobs that change the staging store, the ledger and the lake.
 
 
-def _next_seq(ledger: DataFrame) -> int:
-    """The largest seq so far (0 for an empty ledger); new rows are numbered after it."""
-    return int(ledger.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0])
+def new_ledger_rows(store: TableStore, outcomes: DataFrame, logged_at: str) -> DataFrame:
+    """(job_id, status) outcomes as rows that follow the store's ledger."""
+    ledger = store.read_or_empty("ledger", schemas.LEDGER_SCHEMA)
+    last = int(ledger.agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0])
+    return L.ledger_rows(outcomes, logged_at, last)
 
 
 def append_ledger(store: TableStore, outcomes: DataFrame, logged_at: str) -> None:
     """Append (job_id, status) outcomes to the store's ledger as new rows."""
-    first = _next_seq(store.read("ledger", schemas.LEDGER_SCHEMA))
-    store.append("ledger", L.ledger_rows(outcomes, logged_at, first))
+    store.append("ledger", new_ledger_rows(store, outcomes, logged_at))
+
 
+def purge_job(store: TableStore, logged_at: str, **notes: object) -> DataFrame:
+    """Delete staged documents of jobs awaiting deletion and log ``purged``; return the count row.
 
-def purge_job(store: TableStore, logged_at: str) -> DataFrame:
-    """Delete staged documents of jobs awaiting deletion; log ``purged``; return the count row."""
+    The store and the ledger change together, with ``notes`` on the run that purges.
+    """
     ledger, staged = store.read("ledger", schemas.LEDGER_SCHEMA), store.read("staged", schemas.STAGED_SCHEMA)
     kept, deleted = L.purge_exported(ledger, staged)
-    deleted_keys = deleted.select("job_id").distinct().checkpoint(eager=True)
-    report = deleted.agg(F.count(F.lit(1)).alias("deleted_docs")).checkpoint(eager=True)
-    store.replace("staged", kept)
-    append_ledger(store, deleted_keys.select("job_id", F.lit("purged").alias("status")), logged_at)
-    return report
+    per_job = deleted.groupBy("job_id").agg(F.count(F.lit(1)).alias("docs")).checkpoint(eager=True)
+    with store.change() as change:
+        change.replace("staged", kept)
+        change.append("ledger", new_ledger_rows(store, per_job.select("job_id", F.lit("purged").alias("status")), logged_at))
+        change.note(**notes)
+    return per_job.agg(F.coalesce(F.sum("docs"), F.lit(0)).alias("deleted_docs"))
 
 
-def _store_with(spark: SparkSession, root: str, label: str, names: list[str]) -> TableStore:
+def store_over(spark: SparkSession, root: str, label: str, names: list[str]) -> TableStore:
+    """A fresh store that starts from tables in ``root``; these are read in place and never changed."""
     store = TableStore(spark, fresh_work_dir(spark, label))
-    readers = {"staged": T.staged, "ledger": T.ledger, "readings": T.readings, "gauges": T.gauges}
-    for n in names:
-        store.copy_from(readers[n](spark, root), n)
+    with store.change() as change:
+        for name in names:
+            change.adopt(name, T.table_path(root, name), T.SCHEMAS[name])
     return store
 
 
 def purge_exported(spark: SparkSession, root: str, run_time: str = EXPORT_RUN) -> DataFrame:
     """The staging store after purging exported jobs' documents: (_id, job_id)."""
-    store = _store_with(spark, root, "purge", ["staged", "ledger"])
+    store = store_over(spark, root, "purge", ["staged", "ledger"])
     purge_job(store, run_time)
     return store.read("staged").select("_id", "job_id")
 
@@ -191,25 +196,17 @@ class TransferResult:
     stats: DataFrame
 
 
-def export_part(store: TableStore, plan: DataFrame, run_time: str) -> tuple[str, DataFrame]:
-    """The folder name for the plan's rows and the plan to carry out under it.
+def open_export(store: TableStore, run_time: str, batch_size: int | None = None) -> dict:
+    """Record which jobs an export takes, before anything is written; returns the export's note.
 
-    The planned keys are recorded before anything is written. An earlier attempt at this run time
-    whose keys all still wait broke off: its plan is taken up again and its folder rewritten, and
-    newer keys wait for the next run. Any other plan gets a folder of its own, so rows that were
-    exported and purged are never replaced.
+    An export that broke off stays noted with its jobs until :func:`finish_export` has done them.
     """
-    recorded = store.read_or_none("export_plans", "run string, part string, job_id string")
-    if recorded is not None:
-        waits = plan.select("job_id", F.lit(1).alias("waits"))
-        parts = recorded.where(F.col("run") == run_time).distinct().join(waits, "job_id", "left").groupBy("part")
-        broken = parts.agg((F.count("waits") == F.count("*")).alias("open")).where("open").orderBy("part").first()
-        if broken:
-            keys = recorded.where((F.col("run") == run_time) & (F.col("part") == broken["part"])).select("job_id").distinct()
-            return broken["part"], plan.join(keys, "job_id", "left_semi")
-    part = uuid.uuid4().hex[:12]
-    store.append("export_plans", plan.select(F.lit(run_time).alias("run"), F.lit(part).alias("part"), "job_id"))
-    return part, plan
+    ledger, staged = store.read("ledger", schemas.LEDGER_SCHEMA), store.read("staged", schemas.STAGED_SCHEMA)
+    note = {"run_time": run_time, "part": uuid.uuid4().hex[:12], "batched": bool(batch_size)}
+    with store.change() as change:
+        change.replace("export_plan", export_plan(ledger, staged, batch_size))
+        change.note(export=note)
+    return note
 
 
 def read_lake_run(spark: SparkSession, run_path: str | None) -> DataFrame:
@@ -225,7 +222,7 @@ def export_plan(ledger: DataFrame, staged: DataFrame, batch_size: int | None = N
     if batch_size:
         return L.export_batches(ledger, staged, batch_size)
     waiting = L.jobs_in_stage(ledger, "staged").select("job_id")
-    docs = staged.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(F.count(F.lit(1)).alias("staged_rows"))
+    docs = filter_documents(staged, F.col("job_id").isNotNull()).groupBy("job_id").agg(F.count(F.lit(1)).alias("staged_rows"))
     plan = waiting.join(docs, "job_id", "left").withColumn("staged_rows", F.coalesce("staged_rows", F.lit(0)).cast("bigint"))
     return plan.withColumn("outcome", F.when(F.col("staged_rows") > 0, "exported").otherwise("export_failed"))
 
@@ -247,32 +244,48 @@ def export_stats_of(plan: DataFrame) -> DataFrame:
     )
 
 
-def transfer_job(store: TableStore, lake_root: str, run_time: str, batch_size: int | None = None) -> TransferResult:
-    """Export staged documents of jobs awaiting export, log outcomes, purge what was exported.
-
-    Only jobs with at least one staged document succeed; the others are logged as
-    ``export_failed``. Documents are purged only for succeeded jobs. With no job waiting nothing is
-    written.
-    """
-    ledger, staged = store.read("ledger", schemas.LEDGER_SCHEMA), store.read("staged", schemas.STAGED_SCHEMA)
-    part, plan = export_part(store, export_plan(ledger, staged, batch_size).checkpoint(eager=True), run_time)
-    plan = plan.checkpoint(eager=True)
+def finish_export(store: TableStore, lake_root: str, export: dict, purge: bool = True, **notes: object) -> TransferResult:
+    """Write a recorded export to the lake, then log its outcomes and purge its documents in one change."""
+    run_time, plan = export["run_time"], store.read("export_plan")
+    staged = store.read("staged", schemas.STAGED_SCHEMA)
     done = plan.where(F.col("outcome") == "exported")
     rows = export_rows(staged, done, run_time)
-    if batch_size:
+    if export["batched"]:
         rows = rows.join(done.select("job_id", "batch_no"), "job_id")
     stats = export_stats_of(plan).checkpoint(eager=True)
     run_path = None
     if stats.first()["exported_rows"]:
-        run_path = export_partitioned(rows, lake_root, run_time, ["batch_no"] if batch_size else None, part)
-    append_ledger(store, plan.select("job_id", F.col("outcome").alias("status")), run_time)
-    store.replace("staged", staged.join(done.select("job_id"), "job_id", "left_anti"))
+        # The folder is the export's own, so a second attempt replaces what the first one left.
+        run_path = export_partitioned(rows, lake_root, run_time, ["batch_no"] if export["batched"] else None, export["part"])
+    outcomes = L.route_outcomes(plan, plan.where(F.col("outcome") != "exported"))
+    with store.change() as change:
+        change.append("ledger", new_ledger_rows(store, outcomes, run_time))
+        if purge:
+            change.replace("staged", staged.join(done.select("job_id"), "job_id", "left_anti").select(*schemas.STAGED_COLUMNS))
+        change.note(export=None, **notes)
     return TransferResult(run_path, plan, stats)
 
 
+def transfer_job(store: TableStore, lake_root: str, run_time: str, batch_size: int | None = None) -> TransferResult:
+    """Export staged documents of jobs awaiting export, log outcomes, purge what was exported.
+
+    Only jobs with at least one staged document succeed; the others are logged as
+    ``export_failed``. Documents are purged only for succeeded jobs. With no job waiting no file is
+    written. An export that broke off is finished first, under its own run time: no job is exported
+    twice, whichever run comes next. If it has this run's time, its outcome is this run's, and jobs
+    that were staged since wait for the next run.
+    """
+    broken = store.notes().get("export")
+    if broken:
+        result = finish_export(store, lake_root, broken)
+        if broken["run_time"] == run_time:
+            return result
+    return finish_export(store, lake_root, open_export(store, run_time, batch_size))
+
+
 def transfer_to_lake(spark: SparkSession, root: str, run_time: str = EXPORT_RUN) -> DataFrame:
     """Rows one export run writes to the lake, read back from the files."""
-    store = _store_with(spark, root, "transfer", ["staged", "ledger"])
+    store = store_over(spark, root, "transfer", ["staged", "ledger"])
     result = transfer_job(store, store.path("lake"), run_time)
     return read_lake_run(spark, result.rows_path)
 
@@ -291,7 +304,7 @@ FROM staged WHERE job_id IN (SELECT job_id FROM {_CURRENT} WHERE status = 'stage
 
 def export_stats(spark: SparkSession, root: str, run_time: str = EXPORT_RUN) -> DataFrame:
     """Counts one export run reports."""
-    store = _store_with(spark, root, "export", ["staged", "ledger"])
+    store = store_over(spark, root, "export", ["staged", "ledger"])
     return transfer_job(store, store.path("lake"), run_time).stats
 
 
@@ -310,7 +323,7 @@ def drain_export_queue(spark: SparkSession, root: str, run_time: str = EXPORT_RU
 
     All batches are exported by one distributed write, each into its own ``batch_no`` folder.
     """
-    store = _store_with(spark, root, "drain", ["staged", "ledger"])
+    store = store_over(spark, root, "drain", ["staged", "ledger"])
     result = transfer_job(store, store.path("lake"), run_time, batch_size)
     return result.outcomes.select("job_id", "batch_no", "staged_rows", "outcome")
 
@@ -347,11 +360,8 @@ def publish_gauges_job(store: TableStore, instant: str, instance: str = "stratus
 
 def publish_gauges(spark: SparkSession, root: str, instant: str = PUBLISH_INSTANT) -> DataFrame:
     """The six monitoring values at ``instant``, also appended to a gauge history."""
-    store = _store_with(spark, root, "gauges", ["ledger"])
-    for name, reader in (("staged", T.staged), ("readings", T.readings)):
-        if TableStore(spark, root).exists(f"{name}.parquet"):
-            store.copy_from(reader(spark, root), name)
-    return publish_gauges_job(store, instant)
+    present = [n for n in ("staged", "readings") if folder_exists(spark, T.table_path(root, n))]
+    return publish_gauges_job(store_over(spark, root, "gauges", ["ledger", *present]), instant)
 
 
 PUBLISH_GAUGES_SQL = """

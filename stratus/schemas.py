@@ -74,6 +74,7 @@ LAKE_FILE_FIELDS: list[tuple[str, T.DataType]] = [
     ("file_size", T.LongType()),
     ("file_modification_time", T.TimestampNTZType()),
 ]
+FILE_KEY = [n for n, _ in LAKE_FILE_FIELDS]
 PARTITION_FIELDS: list[tuple[str, T.DataType]] = [
     ("year", T.IntegerType()),
     ("month", T.IntegerType()),

@@ -1,25 +1,37 @@
-"""Reading an exported lake folder with each row's file identity."""
+"""The exported lake: day folders of Parquet files, read with each row's file identity.
+
+Compaction rewrites small files into a folder of its own run, ``run=compact_<id>_...``. These files belong to the
+lake once the store lists the run as complete, and the files that they replace leave it in the same change.
+"""
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus import schemas
 from stratus.functions.partitioning import rebalanced
 from stratus.functions.time import utc_wall_time
+from stratus.schemas import FILE_KEY, LOADED_FILES_SCHEMA
+from stratus.sources.store import TableStore
+
 
+def day_folder(lake_root: str, day: str) -> str:
+    year, month, day_of_month = day.split("-")
+    return f"{lake_root}/year={year}/month={month}/day={day_of_month}"
 
-def read_lake(spark: SparkSession, lake_root: str, paths: list[str] | None = None) -> DataFrame:
-    """Rows of the Parquet files under ``lake_root`` (or just ``paths``) in the lake-row layout.
+
+def read_lake(spark: SparkSession, lake_root: str, days: list[str] | None = None) -> DataFrame:
+    """Rows of the Parquet files under ``lake_root`` (or just of export ``days``) in the lake-row layout.
 
     File path, size and modification time come from Spark's per-file ``_metadata``, so loads
     can tell new and rewritten files apart; year/month/day come from the partition folders.
     """
+    paths = [day_folder(lake_root, day) for day in days] if days else [lake_root]
     text = {"processed_at", "api_timestamp", "sunrise", "sunset", "pressure", "humidity"}
-    df = spark.read.option("basePath", lake_root).parquet(*(paths or [lake_root]))
+    df = spark.read.option("basePath", lake_root).parquet(*paths)
     cols = [
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_size").alias("file_size"),
@@ -33,10 +45,8 @@ def read_lake(spark: SparkSession, lake_root: str, paths: list[str] | None = Non
 
 
 def read_partition(spark: SparkSession, lake_root: str, day: str) -> DataFrame:
-    """Lake rows of one export day; the filter prunes every other day's folders unread."""
-    d = _dt.date.fromisoformat(day)
-    lake = read_lake(spark, lake_root)
-    return lake.where((F.col("year") == d.year) & (F.col("month") == d.month) & (F.col("day") == d.day))
+    """Lake rows of one export day; no other day's folder is listed or read."""
+    return read_lake(spark, lake_root, [day])
 
 
 LAKE_PARTITIONS = ["year", "month", "day", "run"]
@@ -81,7 +91,24 @@ def lake_files(spark: SparkSession, lake_root: str) -> DataFrame:
     )
 
 
-def pending_lake_files(spark: SparkSession, lake_root: str, manifest: DataFrame) -> DataFrame:
-    """Lake files whose (path, size, modification time) the manifest does not list."""
-    key = ["file_path", "file_size", "file_modification_time"]
-    return lake_files(spark, lake_root).join(manifest.select(*key).distinct(), key, "left_anti")
+def export_day(path: Column) -> Column:
+    """The export day of a lake file, as ``yyyy-MM-dd``, from the folders it lies in."""
+    return F.nullif(F.regexp_replace(path, "^.*/year=([0-9]+)/month=([0-9]+)/day=([0-9]+)/.*$", "$1-$2-$3"), path)
+
+
+def current_files(files: DataFrame, store: TableStore) -> DataFrame:
+    """``files`` (or their rows) without those that compaction has replaced or not yet completed."""
+    run = F.regexp_extract("file_path", "/run=compact_([0-9a-f]+)_", 1)
+    if not store.exists("compactions"):
+        return files.where(run == "")
+    complete = store.read("compactions").select(F.col("id").alias("__run"))
+    files = files.join(store.read("retired_files").select(*FILE_KEY), FILE_KEY, "left_anti")
+    return files.where(run == "").unionByName(files.where(run != "").join(complete, run == F.col("__run"), "left_semi"))
+
+
+def pending_days(spark: SparkSession, lake_root: str, store: TableStore) -> list[str]:
+    """Export days with files whose (path, size, modification time) the store has not loaded."""
+    loaded = store.read_or_empty("loaded_files", LOADED_FILES_SCHEMA).select(*FILE_KEY)
+    pending = current_files(lake_files(spark, lake_root), store).join(loaded, FILE_KEY, "left_anti")
+    days = pending.select(export_day(F.col("file_path")).alias("day")).where("day is not null").distinct()
+    return sorted(row["day"] for row in days.collect())

@@ -8,6 +8,16 @@ from pyspark.sql import types as T
 from stratus import schemas
 
 
+# Declared layouts of the tables that jobs start from.
+SCHEMAS = {
+    "readings": schemas.OBSERVATION_SCHEMA,
+    "responses": schemas.RESPONSE_SCHEMA,
+    "staged": schemas.STAGED_SCHEMA,
+    "ledger": schemas.LEDGER_SCHEMA,
+    "loaded_files": schemas.LOADED_FILES_SCHEMA,
+}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

@@ -17,7 +17,7 @@ from stratus.operators import transform as X
 from stratus.operators.transform import split_rejects
 from stratus.operators.warehouse import LATEST_CONDITION_COLUMNS
 from stratus.plans.loading import LAKE_MERGE_ORDER, merge_job
-from stratus.sources.store import TableStore
+from stratus.sources.store import TableStore, folder_exists
 
 
 def file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
@@ -48,8 +48,7 @@ def run_available(stream: DataFrame, checkpoint: str, handle: Callable[[DataFram
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All rows written by :func:`write_batch` under ``root`` (empty when nothing was written)."""
-    store = TableStore(spark, root)
-    if not store.exists(""):
+    if not folder_exists(spark, root):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(root).select(*schema.fieldNames())
 
@@ -93,8 +92,7 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
 
 def ingest_reject_counts(spark: SparkSession, target: str) -> DataFrame:
     """Rejected rows per lake file and failing column over every batch ingested so far."""
-    store = TableStore(spark, f"{target}_rejects")
-    if not store.exists(""):
+    if not folder_exists(spark, f"{target}_rejects"):
         return LK.reject_counts(spark.createDataFrame([], "file_path string, reject_column string"))
     return LK.reject_counts(spark.read.parquet(f"{target}_rejects"))
 

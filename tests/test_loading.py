@@ -187,7 +187,7 @@ def test_export_rerun_after_crash_replaces_its_run(spark, small):
     plan = operations.export_plan(ledger, staged)
     done = plan.where(F.col("outcome") == "exported")
     want = sorted(map(tuple, LK.export_rows(staged, done, run).collect()), key=str)
-    part, _ = operations.export_part(store, plan, run)
+    part = operations.open_export(store, run)["part"]
     export_partitioned(LK.export_rows(staged, done, run), store.path("lake"), run, part=part)  # the crashed attempt
     result = operations.transfer_job(store, store.path("lake"), run)
     rows = operations.read_lake_run(spark, result.rows_path)
