@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from stratus.plans import collection, loading, monitoring, operations, reports, streams
+from stratus.plans import collection, cycle, loading, monitoring, operations, reports, streams, upkeep
 
-MODULES = [reports, operations, collection, loading, monitoring, streams]
+MODULES = [reports, operations, collection, loading, monitoring, streams, cycle, upkeep]
 
 
 def available() -> dict[str, object]:

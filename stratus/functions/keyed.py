@@ -86,3 +86,16 @@ def with_neighbours(
     )
     drop = [c for c in out.columns if c.startswith("__")]
     return out.drop(*drop)
+
+
+def with_later_min(df: DataFrame, keys: Sequence[str], order: str, bucket: Column, column: str, name: str) -> DataFrame:
+    """Add ``name``: the smallest ``column`` among the key's rows that follow along ``order`` (NULL for the last).
+
+    ``bucket`` bounds window partitions as in :func:`with_neighbours`.
+    """
+    b = df.withColumn("__b", bucket)
+    later = Window.partitionBy(*keys, "__b").orderBy(order).rowsBetween(1, Window.unboundedFollowing)
+    beyond = Window.partitionBy(*keys).orderBy("__b").rowsBetween(1, Window.unboundedFollowing)
+    edges = b.groupBy(*keys, "__b").agg(F.min(column).alias("__min")).select(*keys, "__b", F.min("__min").over(beyond).alias("__beyond"))
+    joined = b.withColumn("__within", F.min(column).over(later)).join(edges, [*keys, "__b"])
+    return joined.withColumn(name, F.least("__within", "__beyond")).drop("__b", "__within", "__beyond")

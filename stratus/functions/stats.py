@@ -12,7 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MEAN_SCALE = 6
+MEAN_SCALE = 12
+SQUARE_SCALE = 6  # squares have twice as many decimals, and 38 digits must hold their sum
 
 
 def exact_sum(c: Column, scale: int = MEAN_SCALE) -> Column:
@@ -28,6 +29,6 @@ def exact_mean(c: Column, scale: int = MEAN_SCALE) -> Column:
     return mean_from(exact_sum(c, scale), F.count(c))
 
 
-def exact_sum_sq(c: Column, scale: int = MEAN_SCALE) -> Column:
+def exact_sum_sq(c: Column, scale: int = SQUARE_SCALE) -> Column:
     d = c.cast(T.DecimalType(30, scale))
     return F.sum((d * d).cast(T.DecimalType(38, 2 * scale)))

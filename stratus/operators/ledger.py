@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratus import schemas
-from stratus.functions.keyed import with_neighbours
+from stratus.functions.keyed import with_later_min, with_neighbours
 from stratus.functions.ranking import with_position
 from stratus.functions.stats import exact_mean
 from stratus.functions.time import hour_ceiling, hour_start, ntz, seconds_between
@@ -94,12 +94,6 @@ def backlog_counts(ledger: DataFrame, instant: str) -> DataFrame:
     )
 
 
-def with_next_logged(ledger: DataFrame, block: int = SEQ_BLOCK) -> DataFrame:
-    """Each ledger row with the ``logged_at`` of the job's next row (NULL for its last row)."""
-    nb = with_neighbours(ledger, ["job_id"], ["seq"], F.floor(F.col("seq") / F.lit(block)), ["logged_at"])
-    return nb.withColumn("next_logged_at", F.when(F.col("has_next"), F.col("next_logged_at")))
-
-
 def with_previous_status(ledger: DataFrame, block: int = SEQ_BLOCK) -> DataFrame:
     """Each ledger row with the status of the job's previous row (NULL for its first row)."""
     nb = with_neighbours(ledger, ["job_id"], ["seq"], F.floor(F.col("seq") / F.lit(block)), ["status"])
@@ -109,15 +103,16 @@ def with_previous_status(ledger: DataFrame, block: int = SEQ_BLOCK) -> DataFrame
 def backlog_history(ledger: DataFrame, first_hour: str, last_hour: str, block: int = SEQ_BLOCK) -> DataFrame:
     """The four backlogs at every hour boundary from ``first_hour`` to ``last_hour``.
 
-    Each ledger row holds its status from its ``logged_at`` until the job's next row. Those
-    intervals become +1/-1 changes at hour boundaries; a running sum over the (calendar-sized)
+    Each ledger row holds its status from its ``logged_at`` until any later row of the job (by ``seq``) is
+    logged; rows need not be logged in the order of ``seq``. Those intervals become +1/-1 changes at hour boundaries; a running sum over the (calendar-sized)
     hour grid gives the counts, so the cost is linear in the ledger, not jobs times hours.
     """
     spark = ledger.sparkSession
     start, end = ntz(first_hour), ntz(last_hour)
-    rows = with_next_logged(ledger, block).where(F.col("status").isin([s for _, s in schemas.BACKLOG_GAUGES]))
+    block_of = F.floor(F.col("seq") / F.lit(block))
+    rows = with_later_min(ledger, ["job_id"], "seq", block_of, "logged_at", "until").where(F.col("status").isin([s for _, s in schemas.BACKLOG_GAUGES]))
     s = F.greatest(hour_ceiling(F.col("logged_at")), start)
-    e = hour_ceiling(F.col("next_logged_at"))
+    e = hour_ceiling(F.col("until"))
     live = rows.withColumn("s", s).withColumn("e", e).where(
         (F.col("s") <= end) & (F.col("e").isNull() | (F.col("e") > F.col("s")))
     )
@@ -216,6 +211,23 @@ def route_outcomes(attempted: DataFrame, missing: DataFrame, rejected: DataFrame
     )
 
 
+def open_failures(ledger: DataFrame, staged: DataFrame) -> DataFrame:
+    """Jobs whose last stage is a failed export, and where they go on.
+
+    A job with documents under exactly its key can be exported again (``staged``); without any there is nothing
+    to export and it must be collected anew (``requested``).
+    """
+    jobs = ledger.groupBy("job_id").agg(
+        F.max(F.struct("seq", "status", "logged_at")).alias("last"), F.count_if(F.col("status") == "export_failed").alias("failures")
+    ).where("last.status = 'export_failed'")
+    docs = staged.groupBy("job_id").agg(F.count(F.lit(1)).alias("n"))
+    rows = F.coalesce("n", F.lit(0).cast("bigint"))
+    return jobs.join(docs, "job_id", "left").select(
+        "job_id", F.col("last.logged_at").alias("failed_at"), "failures", rows.alias("staged_rows"),
+        F.when(rows > 0, "staged").otherwise("requested").alias("next_status"),
+    )
+
+
 def ledger_rows(outcomes: DataFrame, logged_at: str, first_seq: Column | int) -> DataFrame:
     """New ledger rows for (job_id, status) outcomes, numbered after ``first_seq``."""
     ordered = with_position(outcomes, [F.col("job_id"), F.col("status")], "__pos")

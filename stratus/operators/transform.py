@@ -56,45 +56,50 @@ _OBJECT_TEXT = r"^\s*\{"
 
 def _reply_value(v: Column, path: str, typ: T.DataType) -> Column:
     """A reply field; numbers may be numeric text but not booleans, integers drop fractions toward zero."""
+    text = F.try_variant_get(v, path, "string")
     if isinstance(typ, T.StringType):
-        return F.try_variant_get(v, path, "string")
-    wide = "decimal(38,18)" if isinstance(typ, T.LongType) else typ.simpleString()
-    number = F.when(~F.try_variant_get(v, path, "string").isin("true", "false"), F.try_variant_get(v, path, wide))
-    return number.try_cast(typ)
+        return text
+    return text.try_cast("decimal(38,18)").try_cast(typ) if isinstance(typ, T.LongType) else text.try_cast(typ)
 
 
-def parsed_reply(body: Column) -> Column:
-    """The reply as VARIANT when it is one JSON object, else NULL.
+def with_parsed_reply(df: DataFrame, body: str) -> DataFrame:
+    """Add ``__v``: the reply in column ``body`` as VARIANT when it is one JSON object, else NULL.
 
     The parser ignores what follows a complete value, so the body is parsed as the first of two
-    array items: text after the object breaks the array or moves its second item.
+    array items: text after the object breaks the array or moves its second item. Each step sits in a
+    one-element explode: nothing that uses its result can be merged with it and repeat the work.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",1]")))
-    alone = (F.try_variant_get(pair, "$[1]", "string") == "1") & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(body.rlike(_OBJECT_TEXT) & alone, F.try_variant_get(pair, "$[0]", "variant"))
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(",1]")))
+    df = spread(df).select("*", F.explode(F.array(pair)).alias("__pair"))
+    alone = (F.try_variant_get("__pair", "$[1]", "string") == "1") & F.try_variant_get("__pair", "$[2]", "variant").isNull()
+    reply = F.when(F.col(body).rlike(_OBJECT_TEXT) & alone, F.try_variant_get("__pair", "$[0]", "variant"))
+    return df.select("*", F.explode(F.array(reply)).alias("__v")).drop("__pair")
+
+
+def _cod_text() -> Column:
+    return F.try_variant_get(F.col("__v"), "$.cod", "string")
+
+
+def reply_accepted() -> Column:
+    """Whether the service answered a parsed reply with data: ``cod`` is absent or 200, as number or text."""
+    return _cod_text().isNull() | F.coalesce(_cod_text().try_cast("double") == F.lit(200.0), F.lit(False))
 
 
 def with_reply_status(responses: DataFrame) -> DataFrame:
     """Add ``__v`` (parsed reply), ``usable`` and the first failing ``reason`` with ``cod_text``.
 
     A reply is usable when the fetch had no error, the body is one JSON object and ``cod`` is
-    absent or 200 (as number or text).
+    absent or 200.
     """
-    # The reply is parsed once, inside a one-element explode: a filter on the parsed value
-    # cannot be pushed beneath the generator, so it is never re-parsed for the filter.
-    df = spread(responses).select("*", F.explode(F.array(parsed_reply(F.col("body")))).alias("__v"))
-    cod_text = F.try_variant_get(F.col("__v"), "$.cod", "string")
-    cod_num = F.try_variant_get(F.col("__v"), "$.cod", "double")
-    cod_ok = cod_text.isNull() | (cod_num == F.lit(200.0))
     reason = (
         F.when(F.col("error").isNotNull(), F.lit("fetch_error"))
         .when(F.col("body").isNull(), F.lit("no_body"))
         .when(F.col("__v").isNull(), F.lit("bad_json"))
-        .when(~cod_ok, F.lit("bad_cod"))
+        .when(~reply_accepted(), F.lit("bad_cod"))
     )
     return (
-        df.withColumn("reason", reason)
-        .withColumn("cod_text", F.when(F.col("reason") == "bad_cod", cod_text))
+        with_parsed_reply(responses, "body").withColumn("reason", reason)
+        .withColumn("cod_text", F.when(F.col("reason") == "bad_cod", _cod_text()))
         .withColumn("usable", F.col("reason").isNull())
     )
 
@@ -109,10 +114,16 @@ def _processed_at(processed_at: datetime | str | Column) -> Column:
     return F.lit(str(processed_at)).try_cast(T.TimestampNTZType())
 
 
+def reply_fields() -> dict[str, Column]:
+    """The observation columns that a parsed reply ``__v`` fills, by name."""
+    fields = {name: _reply_value(F.col("__v"), path, typ) for name, path, typ in REPLY_PATHS}
+    fields["api_timestamp"] = epoch_seconds_to_ts(fields["dt"])
+    return fields | {name: epoch_seconds_to_ts(fields[name]) for name in ("sunrise", "sunset")}
+
+
 def observation_columns(processed_at: datetime | str | Column) -> list[Column]:
     """The flat record's columns, computed from a status frame's parsed reply ``__v``."""
-    v = F.col("__v")
-    fields = {name: _reply_value(v, path, typ) for name, path, typ in REPLY_PATHS}
+    fields = reply_fields()
     cols = [
         F.col("job_id"),
         F.col("location_name"),
@@ -121,13 +132,7 @@ def observation_columns(processed_at: datetime | str | Column) -> list[Column]:
         _processed_at(processed_at).alias("processed_at"),
         F.col("worker_id").cast("bigint").alias("worker_id"),
     ]
-    for name in schemas.OBSERVATION_COLUMNS[5:-1]:
-        if name == "api_timestamp":
-            cols.append(epoch_seconds_to_ts(fields["dt"]).alias(name))
-        elif name in ("sunrise", "sunset"):
-            cols.append(epoch_seconds_to_ts(fields[name]).alias(name))
-        else:
-            cols.append(fields[name].alias(name))
+    cols += [fields[name].alias(name) for name in schemas.OBSERVATION_COLUMNS[5:-1]]
     cols.append(F.col("body").alias("raw_response"))
     return cols
 

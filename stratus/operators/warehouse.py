@@ -12,7 +12,7 @@ from stratus.functions.geo import haversine_km
 from stratus.functions.keyed import latest_per_key
 from stratus.functions.ranking import with_position
 from stratus.functions.time import epoch_seconds, job_hour, ntz, seconds_between
-from stratus.operators.transform import parsed_reply
+from stratus.operators.transform import with_parsed_reply
 
 LATEST_CONDITION_COLUMNS = ["location_name", "api_timestamp", "job_id", "temperature", "humidity", "weather_main", "wind_speed"]
 
@@ -24,12 +24,15 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
 
 
 def duplicate_readings_audit(readings: DataFrame) -> DataFrame:
-    """Job keys with more than one row: rows, distinct versions and exact copies."""
-    versions = readings.groupBy(*schemas.OBSERVATION_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    per_key = versions.groupBy("job_id").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"))
-    return per_key.where(F.col("rows") > 1).select(
-        "job_id", F.col("rows").cast("bigint"), F.col("versions").cast("bigint"),
-        (F.col("rows") - F.col("versions")).cast("bigint").alias("exact_copies"),
+    """Job keys with more than one row: rows, distinct versions and exact copies.
+
+    Repeated keys are found from the keys alone; only their rows are compared in full.
+    """
+    repeated = readings.groupBy("job_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    versions = readings.join(repeated.select("job_id"), "job_id", "left_semi").select(*schemas.OBSERVATION_COLUMNS).distinct()
+    per_key = versions.groupBy("job_id").agg(F.count(F.lit(1)).alias("versions"))
+    return repeated.join(per_key, "job_id").select(
+        "job_id", "rows", "versions", (F.col("rows") - F.col("versions")).alias("exact_copies")
     )
 
 
@@ -217,10 +220,19 @@ def table_counts(spark, tables: dict[str, DataFrame | None]) -> DataFrame:
     return out
 
 
-def rain_last_hour_value():
-    """The ``rain.1h`` amount of a reading from its stored reply; NULL when absent or not JSON."""
-    reply = parsed_reply(F.col("raw_response"))
-    return F.when(
-        ~F.try_variant_get(reply, "$.rain['1h']", "string").isin("true", "false"),
-        F.try_variant_get(reply, "$.rain['1h']", "double"),
+def with_rain_last_hour(readings: DataFrame) -> DataFrame:
+    """Readings with ``rain_1h``, the ``rain.1h`` amount of the stored reply; NULL when absent or not JSON."""
+    amount = F.try_variant_get("__v", "$.rain['1h']", "string").try_cast("double")
+    return with_parsed_reply(readings, "raw_response").withColumn("rain_1h", amount).drop("__v")
+
+
+def dim_date(readings: DataFrame) -> DataFrame:
+    """Every calendar day from the earliest to the latest observation, with week, month and (northern) season."""
+    span = readings.agg(F.to_date(F.min("api_timestamp")).alias("first"), F.to_date(F.max("api_timestamp")).alias("last"))
+    days = span.where("first is not null").select(F.explode(F.sequence("first", "last")).alias("date"))
+    seasons = F.array(*[F.lit(s) for s in ("winter", "spring", "summer", "autumn")])
+    return days.select(
+        "date", F.year("date").alias("year"), F.month("date").alias("month"), F.dayofmonth("date").alias("day_of_month"),
+        (F.weekday("date") + 1).alias("day_of_week"), F.date_part(F.lit("YEAROFWEEK"), "date").alias("iso_year"),
+        F.weekofyear("date").alias("iso_week"), F.get(seasons, F.floor(F.month("date") % 12 / 3).cast("int")).alias("season"),
     )

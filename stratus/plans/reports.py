@@ -14,7 +14,7 @@ from stratus.sources.tables import locations, readings, staged
 
 def _mean(col: str) -> str:
     """Exact mean in SQL: decimal sum over the count of non-NULL values."""
-    return f"(CAST(SUM(CAST({col} AS DECIMAL(30,6))) AS DOUBLE) / COUNT({col}))"
+    return f"(CAST(SUM(CAST({col} AS DECIMAL(30,12))) AS DOUBLE) / COUNT({col}))"
 
 
 _DAY = "api_timestamp >= TIMESTAMP '2025-04-15 00:00:00' AND api_timestamp < TIMESTAMP '2025-04-16 00:00:00'"
@@ -238,7 +238,7 @@ WITH s AS (SELECT location_name,
 st AS (SELECT location_name, s1 / n AS m, sqrt(greatest(0.0, (s2 - s1 * s1 / n) / n)) AS s FROM s)
 SELECT r.job_id, r.location_name, r.api_timestamp, r.temperature, (r.temperature - st.m) / st.s AS z
 FROM readings r JOIN st ON r.location_name = st.location_name
-WHERE st.s > 0 AND r.temperature IS NOT NULL AND abs(r.temperature - st.m) >= 3 * st.s
+WHERE st.s > 0 AND r.temperature IS NOT NULL AND abs(r.temperature - st.m) >= 3 * (1 - 1e-9) * st.s
 """
 
 
@@ -360,6 +360,40 @@ FROM k LEFT JOIN c ON c.location_name = k.location_name AND c.lat = k.lat AND c.
 """
 
 
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Date dimension: every calendar day of the warehouse with its week, month and season."""
+    return warehouse.dim_date(readings(spark, root))
+
+
+DIM_DATE_SQL = """
+WITH d AS (SELECT CAST(unnest(generate_series(CAST(MIN(api_timestamp) AS DATE), CAST(MAX(api_timestamp) AS DATE), INTERVAL 1 DAY)) AS DATE) AS date
+           FROM readings)
+SELECT date, year(date) AS year, month(date) AS month, day(date) AS day_of_month, isodow(date) AS day_of_week,
+       isoyear(date) AS iso_year, weekofyear(date) AS iso_week,
+       CASE WHEN month(date) IN (12, 1, 2) THEN 'winter' WHEN month(date) <= 5 THEN 'spring'
+            WHEN month(date) <= 8 THEN 'summer' ELSE 'autumn' END AS season
+FROM d
+"""
+
+
+def gap_free_daily_series(spark: SparkSession, root: str) -> DataFrame:
+    """Daily mean temperature per place without missing days, as trends and forecasts need it."""
+    return history.gap_free_daily_series(readings(spark, root))
+
+
+GAP_FREE_DAILY_SERIES_SQL = f"""
+WITH m AS (SELECT location_name, CAST(api_timestamp AS DATE) AS day, {_mean("temperature")} AS t FROM readings
+           WHERE api_timestamp IS NOT NULL AND temperature IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT location_name, CAST(unnest(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY)) AS DATE) AS day FROM m GROUP BY 1),
+n AS (SELECT c.location_name, c.day, (SELECT MAX(a.day) FROM m a WHERE a.location_name IS NOT DISTINCT FROM c.location_name AND a.day <= c.day) AS before,
+             (SELECT MIN(b.day) FROM m b WHERE b.location_name IS NOT DISTINCT FROM c.location_name AND b.day >= c.day) AS after FROM c)
+SELECT n.location_name, n.day, CASE WHEN before = after THEN a.t ELSE a.t + (b.t - a.t) * (n.day - before) / (after - before) END AS avg_temp,
+       before <> after AS filled
+FROM n JOIN m a ON a.location_name IS NOT DISTINCT FROM n.location_name AND a.day = before
+       JOIN m b ON b.location_name IS NOT DISTINCT FROM n.location_name AND b.day = after
+"""
+
+
 def dim_weather_condition(spark: SparkSession, root: str) -> DataFrame:
     """Weather condition dimension: code, most frequent name and description, category."""
     return warehouse.dim_weather_condition(readings(spark, root))

@@ -13,6 +13,7 @@ from stratus.plans import collection, loading, reports
 from stratus.plans.defaults import COLLECTION_RUN
 from stratus.session import fresh_work_dir
 from stratus.sources import tables as T
+from stratus.sources.store import TableStore
 from stratus.streaming import jobs as S
 
 
@@ -58,6 +59,23 @@ def stream_collect(spark: SparkSession, root: str, processed_at: str = COLLECTIO
     return S.collected_store(spark, T.staged(spark, root), f"{work}/collected").select(*schemas.RECORD_COLUMNS)
 
 
+def stream_storm_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Thunderstorm episodes per place, maintained by a stream over the readings."""
+    work = fresh_work_dir(spark, "storms")
+    store = TableStore(spark, f"{work}/store")
+    S.stream_storm_episodes(spark, table_files(root, "readings"), store, f"{work}/checkpoint")
+    return store.read("storm_episodes")
+
+
+STREAM_STORM_EPISODES_SQL = """
+WITH s AS (SELECT location_name, api_timestamp AS t, wind_gust FROM readings WHERE weather_id BETWEEN 200 AND 299 AND api_timestamp IS NOT NULL),
+b AS (SELECT *, COALESCE(t - LAG(t) OVER w >= INTERVAL 3 HOURS, TRUE) AS begins FROM s WINDOW w AS (PARTITION BY location_name ORDER BY t)),
+e AS (SELECT *, COUNT(*) FILTER (WHERE begins) OVER (PARTITION BY location_name ORDER BY t ROWS UNBOUNDED PRECEDING) AS episode FROM b)
+SELECT location_name, MIN(t) AS episode_start, MAX(t) AS episode_end, COUNT(*) AS readings, MAX(wind_gust) AS max_gust
+FROM e GROUP BY location_name, episode
+"""
+
+
 # What each stream has produced once every file is processed, as SQL over the tables.
 INGEST_STREAM_SQL = f"SELECT {loading._OBS} FROM {loading._CONV} c WHERE reject_column IS NULL"
 STREAM_LATEST_CONDITIONS_SQL = reports.LATEST_CONDITIONS_SQL

@@ -15,7 +15,7 @@ from stratus import schemas
 from stratus.functions.partitioning import rebalanced
 from stratus.functions.time import utc_wall_time
 from stratus.schemas import FILE_KEY, LOADED_FILES_SCHEMA
-from stratus.sources.store import TableStore
+from stratus.sources.store import Files, TableStore
 
 
 def day_folder(lake_root: str, day: str) -> str:
@@ -49,6 +49,20 @@ def read_partition(spark: SparkSession, lake_root: str, day: str) -> DataFrame:
     return read_lake(spark, lake_root, [day])
 
 
+def lake_days(spark: SparkSession, lake_root: str) -> list[str]:
+    """The export days that have a folder, oldest first."""
+    files, days = Files(spark, lake_root), [""]
+    for level in ("year", "month", "day"):
+        days = [f"{d}/{n}" for d in days for n in files.names(f"{lake_root}{d}") if n.startswith(f"{level}=")]
+    return sorted("-".join(part.split("=")[1] for part in d.split("/")[1:]) for d in days)
+
+
+def run_folder(lake_root: str, run_time: str, part: str = "") -> str:
+    """Where an export run writes."""
+    r = _dt.datetime.fromisoformat(run_time)
+    return f"{day_folder(lake_root, run_time[:10])}/run={r:%Y%m%d_%H%M%S}{'_' + part if part else ''}"
+
+
 LAKE_PARTITIONS = ["year", "month", "day", "run"]
 
 
@@ -62,14 +76,14 @@ def export_partitioned(
     one run time that hold different rows. Returns the run's folder.
     """
     r = _dt.datetime.fromisoformat(run_time)
-    run = r.strftime("%Y%m%d_%H%M%S") + (f"_{part}" if part else "")
+    folder = run_folder(lake_root, run_time, part)
     out = rows.drop("year", "month", "day").withColumns({
         "year": F.lit(f"{r.year:04d}"), "month": F.lit(f"{r.month:02d}"), "day": F.lit(f"{r.day:02d}"),
-        "run": F.lit(run),
+        "run": F.lit(folder.rsplit("run=", 1)[1]),
     })
     parts = LAKE_PARTITIONS + (extra_partitions or [])
     rebalanced(out, *(extra_partitions or [])).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(lake_root)
-    return f"{lake_root}/year={r.year:04d}/month={r.month:02d}/day={r.day:02d}/run={run}"
+    return folder
 
 
 def lake_files(spark: SparkSession, lake_root: str) -> DataFrame:

@@ -136,6 +136,32 @@ def stream_condition_counts_hourly(
     run_available(agg, checkpoint, handle, mode="complete")
 
 
+def stream_storm_episodes(
+    spark: SparkSession, source: str, store: TableStore, checkpoint: str, max_files: int | None = None, pause_hours: int = 3
+) -> None:
+    """Keep the thunderstorm episodes of each place up to date while readings arrive, in any order.
+
+    An episode ends when ``pause_hours`` pass without a storm reading. Episodes are session windows in
+    Spark's streaming state. Without a watermark none is ever closed, so a late reading extends an
+    episode or joins two; the state grows with the number of episodes, not of readings. Each
+    trigger switches the store's ``storm_episodes`` to a new version, so readers never see half of one.
+    """
+    storms = file_stream(spark, source, schemas.OBSERVATION_SCHEMA, max_files).where(
+        F.col("weather_id").between(200, 299) & F.col("api_timestamp").isNotNull()
+    )
+    # Two windows that touch are joined, but a pause of exactly this length ends an episode.
+    within = F.session_window("api_timestamp", f"{pause_hours * 3600 * 1000 - 1} milliseconds 999 microseconds")
+    episodes = storms.groupBy("location_name", within).agg(
+        F.min("api_timestamp").alias("episode_start"), F.max("api_timestamp").alias("episode_end"),
+        F.count(F.lit(1)).alias("readings"), F.max("wind_gust").alias("max_gust"),
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store.replace("storm_episodes", batch.drop("session_window"))
+
+    run_available(episodes, checkpoint, handle, mode="complete")
+
+
 STATUS_LOG_SCHEMA = T.StructType([
     T.StructField("job_id", T.StringType()), T.StructField("seq", T.LongType()), T.StructField("status", T.StringType()),
 ])
