@@ -16,7 +16,7 @@ from stratus.operators.transform import split_rejects
 from stratus.plans import collection, loading
 from stratus.plans.operations import new_ledger_rows, store_over
 from stratus.schemas import FILE_KEY
-from stratus.sources.lake import current_files, export_day, lake_days, lake_files, read_lake, read_partition
+from stratus.sources.lake import current_files, export_day, lake_days, lake_files, read_lake, read_partition, stored_rows
 from stratus.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -24,29 +24,51 @@ log = logging.getLogger(__name__)
 COMPACT_BYTES = 128 << 20
 
 
-def merge_day_job(store: TableStore, lake_root: str, day: str, **notes: object) -> DataFrame:
-    """Merge one export day's folder into the warehouse; returns the merge counts with day and rejected rows."""
-    good, bad = split_rejects(LK.conform_lake(current_files(read_partition(store.spark, lake_root, day), store)))
-    rejected = bad.count()
-    stats = loading.merge_job(
-        store, good.select(*schemas.OBSERVATION_COLUMNS), loading.LAKE_MERGE_ORDER, rejects=bad if rejected else None, **notes
-    )
-    return stats.select(F.lit(day).alias("day"), "*", F.lit(rejected).cast("bigint").alias("rejected_rows"))
-
+def _merge_folders(store: TableStore, lake_root: str, days: list[str], **notes: object) -> list[dict]:
+    """Merge the folders of consecutive export days in one change; returns the counts of each day.
 
-def merge_days_job(store: TableStore, lake_root: str, days: list[str] | None = None) -> DataFrame:
+    A key's winner is chosen by export day first, so the outcome is that of merging the days one after the other,
+    but each warehouse partition is written once.
+    """
+    lake = LK.conform_lake(current_files(read_partition(store.spark, lake_root, *days), store))
+    lake = lake.withColumn("export_day", export_day(F.col("file_path"))).persist()
+    good, bad = split_rejects(lake)
+    held = store.read_or_empty("readings", loading.WAREHOUSE_SCHEMA)
+    keys = good.groupBy("job_id", F.expr(loading.JOB_DATE[1]).alias(loading.PART)).agg(F.min("export_day").alias("export_day"))
+    dates = F.broadcast(keys.select(loading.PART).distinct())  # as many as the calendar has
+    new = keys.join(held.join(dates, loading.PART, "left_semi").select("job_id"), "job_id", "left_anti")
+    parts = (("staging_rows", good), ("rejected_rows", bad), ("new_records", new))
+    found = [df.groupBy("export_day").agg(F.count(F.lit(1)).alias("n")).withColumn("count", F.lit(name)) for name, df in parts]
+    numbers = {(r["export_day"], r["count"]): r["n"] for r in found[0].unionByName(found[1]).unionByName(found[2]).collect()}
+    rejects = bad.drop("export_day") if any(name == "rejected_rows" for _, name in numbers) else None
+    source = good.select("export_day", *schemas.OBSERVATION_COLUMNS)
+    stats = loading.merge_job(store, source, ["export_day", *loading.LAKE_MERGE_ORDER], rejects=rejects, **notes).first()
+    lake.unpersist()
+    counts, total = [], stats["total_records"] - stats["new_records"]
+    for day in days:
+        row = {name: numbers.get((day, name), 0) for name, _ in parts}
+        total += row["new_records"]
+        row |= {"day": day, "updated_records": row["staging_rows"] - row["new_records"], "total_records": total}
+        log.info("merged %s", row)
+        counts.append(row)
+    return counts
+
+
+def merge_days_job(store: TableStore, lake_root: str, days: list[str] | None = None, at_once: int = 31) -> DataFrame:
     """Merge export days into the warehouse, oldest first, so that a later day replaces an earlier one.
 
-    Each day is a merge of its own that reads its folder alone, and takes effect together with the list of days
-    still to come. A run that broke off goes on with that list. Returns one row of counts a day.
+    Without ``days`` all that have a folder are merged. Each step reads the folders of ``at_once`` days alone and
+    takes effect together with the list of days still to come; a run that broke off goes on with that list.
+    Returns the counts of each day.
     """
     left = store.notes().get("days_to_merge") or sorted(days or lake_days(store.spark, lake_root))
     counts = []
     while left:
-        day, *left = left
-        counts.append(merge_day_job(store, lake_root, day, days_to_merge=left or None).first())
-        log.info("merged %s", counts[-1])
-    return store.spark.createDataFrame(counts, f"day string, {loading.MERGE_COUNTS}, rejected_rows long")
+        step, left = left[:at_once], left[at_once:]
+        counts += _merge_folders(store, lake_root, step, days_to_merge=left or None)
+    columns = ["day", "staging_rows", "new_records", "updated_records", "total_records", "rejected_rows"]
+    schema = ", ".join(f"{c} {'string' if c == 'day' else 'long'}" for c in columns)
+    return store.spark.createDataFrame([tuple(row[c] for c in columns) for row in counts], schema)
 
 
 def compaction_plan(files: DataFrame, loaded: DataFrame, target_bytes: int = COMPACT_BYTES) -> DataFrame:
@@ -79,7 +101,7 @@ def compact_job(store: TableStore, lake_root: str, compacted_at: str, target_byt
     days = sorted(row["day"] for row in plan.select("day").distinct().collect())
     if days:
         part = uuid.uuid4().hex[:12]
-        rows = read_lake(spark, lake_root, days).join(plan.drop("day"), FILE_KEY)
+        rows = stored_rows(spark, lake_root, *days).join(plan.drop("day"), FILE_KEY)
         folders = {"year": F.lpad("year", 4, "0"), "month": F.lpad("month", 2, "0"), "day": F.lpad("day", 2, "0"),
                    "run": F.concat(F.lit(f"compact_{part}_"), F.when(F.col("loaded"), "loaded_").otherwise("pending_"), F.col("bin"))}
         rows = rows.withColumns(folders).select(*schemas.OBSERVATION_COLUMNS, *folders)

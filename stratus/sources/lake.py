@@ -23,32 +23,40 @@ def day_folder(lake_root: str, day: str) -> str:
     return f"{lake_root}/year={year}/month={month}/day={day_of_month}"
 
 
-def read_lake(spark: SparkSession, lake_root: str, days: list[str] | None = None) -> DataFrame:
-    """Rows of the Parquet files under ``lake_root`` (or just of export ``days``) in the lake-row layout.
+def read_lake(spark: SparkSession, lake_root: str) -> DataFrame:
+    """All rows of the Parquet files under ``lake_root`` in the lake-row layout."""
+    return _read(spark, lake_root, [lake_root])
 
-    File path, size and modification time come from Spark's per-file ``_metadata``, so loads
-    can tell new and rewritten files apart; year/month/day come from the partition folders.
+
+def read_partition(spark: SparkSession, lake_root: str, *days: str) -> DataFrame:
+    """Lake rows of the given export days; no other day's folder is listed or read."""
+    return _read(spark, lake_root, [day_folder(lake_root, day) for day in days])
+
+
+def stored_rows(spark: SparkSession, lake_root: str, *days: str) -> DataFrame:
+    """Rows of the given export days with the types they are stored in, and their file's identity."""
+    return _with_file(spark, lake_root, [day_folder(lake_root, day) for day in days])
+
+
+def _with_file(spark: SparkSession, lake_root: str, paths: list[str]) -> DataFrame:
+    """Rows with their file's path, size and modification time from Spark's per-file ``_metadata``.
+
+    So loads can tell new and rewritten files apart. year/month/day come from the partition folders.
     """
-    paths = [day_folder(lake_root, day) for day in days] if days else [lake_root]
+    modified = utc_wall_time(F.col("_metadata.file_modification_time")).alias("file_modification_time")
+    return spark.read.option("basePath", lake_root).parquet(*paths).select("*", "_metadata.file_path", "_metadata.file_size", modified)
+
+
+def _read(spark: SparkSession, lake_root: str, paths: list[str]) -> DataFrame:
     text = {"processed_at", "api_timestamp", "sunrise", "sunset", "pressure", "humidity"}
-    df = spark.read.option("basePath", lake_root).parquet(*paths)
-    cols = [
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_size").alias("file_size"),
-        utc_wall_time(F.col("_metadata.file_modification_time")).alias("file_modification_time"),
-        F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"),
-    ]
+    df = _with_file(spark, lake_root, paths)
+    cols = [*map(F.col, FILE_KEY), *[F.col(c).cast("int") for c in ("year", "month", "day")]]
     for name, typ in schemas.OBSERVATION_FIELDS:
         want = "string" if name in text else typ.simpleString()
         cols.append((F.col(name) if name in df.columns else F.lit(None)).cast(want).alias(name))
     return df.select(*cols)
 
 
-def read_partition(spark: SparkSession, lake_root: str, day: str) -> DataFrame:
-    """Lake rows of one export day; no other day's folder is listed or read."""
-    return read_lake(spark, lake_root, [day])
-
-
 def lake_days(spark: SparkSession, lake_root: str) -> list[str]:
     """The export days that have a folder, oldest first."""
     files, days = Files(spark, lake_root), [""]
