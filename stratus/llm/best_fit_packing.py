@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import bisect
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,17 +28,49 @@ from stratus.sources.tables import read_table
 CAPACITY = 1024
 END_ID = 2
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+LONG_SPACE_FROM = 50_000
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_SPACE_FROM)
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def _ranks(path: str) -> dict[bytes, int]:
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 @lru_cache(maxsize=2)
 def load_encoding(path: str) -> tiktoken.Encoding:
     """The byte-level vocabulary in ``path``, with its end-of-text mark as the last id."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    ranks = _ranks(path)
     return tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
 
 
+@lru_cache(maxsize=2)
+def whole_encoding(path: str) -> tiktoken.Encoding:
+    """The same vocabulary for text that is not to be split."""
+    return tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=_ranks(path), special_tokens={})
+
+
+def encode_text(path: str, text: str, marks: bool) -> np.ndarray:
+    """Ids of a text; ``marks`` says whether an end-of-text mark written in it is one.
+
+    The splitting pattern gives up on very long white space. Such a run is one piece but for its last
+    character, which belongs to what follows, so it is encoded apart.
+    """
+    def encode(part: str) -> np.ndarray:
+        return load_encoding(path).encode_to_numpy(part, allowed_special="all" if marks else set(), disallowed_special=())
+
+    runs = [m.span() for m in LONG_SPACE.finditer(text)] if len(text) >= LONG_SPACE_FROM else []
+    if not runs:
+        return encode(text)
+    parts, at = [], 0
+    for start, end in runs:
+        end -= end < len(text)
+        parts += [encode(text[at:start]), whole_encoding(path).encode_to_numpy(text[start:end])]
+        at = end
+    return np.concatenate([*parts, encode(text[at:])])
+
+
 def cut_starts(n: int, capacity: int) -> range:
     """Where the pieces of ``n`` ids start: all but the first are full."""
     return range(0, n, capacity) if n <= capacity else range(n % capacity - capacity * (n % capacity > 0), n, capacity)
@@ -57,14 +90,14 @@ def tokenize_pieces(docs: DataFrame, ranks_path: str, capacity: int = CAPACITY,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoding, part = load_encoding(ranks_path), TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows: list[tuple] = []
             at: list[int] = []
             kept_ids: list[np.ndarray] = []
             for i, text in enumerate(batch.column("text")):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_ID).astype("<u4")
+                ids = np.append(encode_text(ranks_path, text.as_py() or "", marks=True), END_ID).astype("<u4")
                 for piece, first in enumerate(cut_starts(len(ids), capacity)):
                     start, end = max(first, 0), min(first + capacity, len(ids))
                     rows.append((piece, start, end - start, zlib.crc32(ids[start:end].tobytes()), part, seen[end - start]))

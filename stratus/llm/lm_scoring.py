@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm import attention
-from stratus.llm.best_fit_packing import RANKS_FILE, load_encoding
+from stratus.llm.best_fit_packing import RANKS_FILE, encode_text, load_encoding
 from stratus.llm.text_hashes import text_chunks, word_hashes
 from stratus.session import checkpoint_root
 from stratus.sources.tables import read_table
@@ -28,26 +28,28 @@ CLASSES, WINDOW = attention.CLASSES, attention.WINDOW
 OWN_CLASS = 96  # most frequent ids, each with a class of its own
 FREQUENT = 1024  # ids whose successors are counted in a corpus of up to FREQUENT_FROM ids
 FREQUENT_FROM = 1 << 26
+MOST_FREQUENT = 1 << 12  # in any corpus, as tasks hold the table of pairs
 FIRST_TEXTS = 600  # different texts that all tasks' training starts from
 TASK_IDS = 1 << 21  # ids that a training task has at least, if there are as many
 BATCH = 64
 SCORED = 16  # windows scored together; their logits stay in the processor's cache
-RANGE_BYTES = 48 << 20
+COMMON_WORDS = 1 << 20  # whose counts every task holds, in some 16 MB
+GATHERED_WORDS = 1 << 22
 END_WORD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def encode(encoding, text: str | None) -> np.ndarray:
+def encode(ranks_path: str, text: str | None) -> np.ndarray:
     """Ids of a text between two end marks; marks written in the text are ordinary text."""
-    ids = encoding.encode_to_numpy(text or "", allowed_special=set(), disallowed_special=())
-    return np.concatenate([[encoding.max_token_value], ids, [encoding.max_token_value]]).astype(np.int64)
+    end = load_encoding(ranks_path).max_token_value
+    return np.concatenate([[end], encode_text(ranks_path, text or "", marks=False), [end]]).astype(np.int64)
 
 
 def frequent_ids(total: float, size: int) -> int:
     """How many of ``size`` ids have their successors counted in a corpus of ``total`` ids.
 
-    The table of pairs grows with the square root of the corpus.
+    The table of pairs grows with the square root of the corpus, up to some 64 MB.
     """
-    return min(size, int(FREQUENT * max(1.0, total / FREQUENT_FROM) ** 0.25))
+    return min(size, MOST_FREQUENT, int(FREQUENT * max(1.0, total / FREQUENT_FROM) ** 0.25))
 
 
 class SubwordModel:
@@ -221,83 +223,71 @@ def train(texts: DataFrame, size: int) -> SubwordModel:
     return model
 
 
-def _deal_words(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
-    """Words of every batch's distinct texts by hash range: a packed row per batch and range."""
+def _texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Ids, word hashes and where each text's words begin, for runs of texts; each text closes with an end."""
     for batch in batches:
         for row, data, offsets in text_chunks(batch.column("text")):
             words, first = word_hashes(data, offsets)
-            n = len(offsets) - 1
-            ids = batch.column("text_id").to_numpy()[row : row + n]
-            training = batch.column("training").to_numpy(zero_copy_only=False)[row : row + n]
-            distinct, at, copy = np.unique(ids, return_index=True, return_inverse=True)
-            copies = np.bincount(copy, training, len(distinct)).astype(np.int32)
-            text = np.repeat(np.arange(n), np.diff(first))
-            original = at[copy] == np.arange(n)
-            words, text = words[original[text]], copy[text[original[text]]]
-            words = np.concatenate([words, np.full(len(distinct), END_WORD)])
-            text = np.concatenate([text, np.arange(len(distinct))]).astype(np.int32)
-            part = (words >> np.uint64(33)) % np.uint64(ranges)
-            order = np.argsort(part, kind="stable")
-            edges = np.searchsorted(part[order], np.arange(ranges + 1).astype(np.uint64))
-            rows = [(k, order[a:b]) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if b > a]
-            columns = [pa.array([k for k, _ in rows], pa.int64()), pa.array([words[o].tobytes() for _, o in rows], pa.binary())]
-            columns += [pa.array([text[o].tobytes() for _, o in rows], pa.binary())]
-            columns += [pa.array([x.tobytes()] * len(rows), pa.binary()) for x in (distinct, copies)]
-            yield pa.RecordBatch.from_arrays(columns, ["range", "words", "texts", "text_ids", "copies"])
-
-
-def _count_words(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
-    """Tokens, known tokens and log counts of every text in one range of words, packed by text."""
-    words = np.frombuffer(b"".join(rows["words"]), np.uint64)
-    ids = [np.frombuffer(x, np.int64) for x in rows["text_ids"]]
-    shift = np.cumsum([0, *map(len, ids)])
-    texts = np.concatenate([np.frombuffer(x, np.int32) + s for x, s in zip(rows["texts"], shift)])
-    copies = np.concatenate([np.frombuffer(x, np.int32) for x in rows["copies"]])
-    order = np.argsort(words, kind="stable")
-    same = np.concatenate([[0], np.cumsum(np.diff(words[order]) != 0)])
-    counts = np.bincount(same, copies[texts[order]])
-    count = counts[same]
-    logs = np.bincount(texts[order], np.log10(count + 0.5), shift[-1])
-    known = np.bincount(texts[order], count > 0, shift[-1])
-    tokens = np.bincount(texts, minlength=shift[-1])
-    text_ids, at = np.unique(np.concatenate(ids), return_index=True)
-    # A text that several batches hold has the same words in each of them.
-    packed = np.stack([text_ids, logs[at].view(np.int64), known[at].astype(np.int64), tokens[at]], 1)
-    part = text_ids % parts
-    rows = [(k, packed[part == k].tobytes(), 0, 0) for k in np.unique(part)]
-    rows[0] = (*rows[0][:2], int(counts.sum()), int((counts > 0).sum()))
-    return pd.DataFrame(rows, columns=["part", "texts", "tokens", "distinct"])
-
-
-def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
-    packed = np.frombuffer(b"".join(rows["texts"]), np.int64).reshape(-1, 4)
-    text_ids, at = np.unique(packed[:, 0], return_inverse=True)
-    logs = np.bincount(at, np.ascontiguousarray(packed[:, 1]).view(float))
-    known, tokens = (np.bincount(at, packed[:, k]).astype(np.int64) for k in (2, 3))
-    return pd.DataFrame({"text_id": text_ids, "logs": logs, "n_known": known, "n_tokens": tokens})
+            closed = np.insert(words, first[1:], END_WORD).view(np.int64)
+            yield batch.column("text_id").slice(row, len(offsets) - 1), closed, first + np.arange(len(first))
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """How often each word occurs in ``texts``, as (word, n); words are 64-bit hashes.
+
+    Tasks add up long stretches of text before they hand over counts, so that a frequent word is a few rows.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flush() -> pa.RecordBatch:
+            words, counts = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], ["word", "n"])
+
+        held, size = [], 0
+        for _, words, _ in _texts_of(batches):
+            held.append(words)
+            size += len(words)
+            if size > GATHERED_WORDS:
+                yield flush()
+                held, size = [], 0
+        if held:
+            yield flush()
+
+    return texts.mapInArrow(add, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def word_scores(texts: DataFrame) -> DataFrame:
     """Unigram scores by text_id: n_tokens, n_known, train_tokens and base_score.
 
-    ``texts`` has text_id, text and training. Counts cover all training texts; words are compared by
-    a 64-bit hash. Each range of hashes is counted by itself, about as many bytes at a time
-    however large the corpus is.
+    ``texts`` has text_id, text and training. Counts cover all training texts. Every task knows the counts
+    of the ``COMMON_WORDS`` most frequent words; texts are joined with the others' counts.
     """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    ranges = 12 + int(size) // RANGE_BYTES
-    dealt = texts.select("text_id", "text", "training").mapInArrow(
-        lambda batches: _deal_words(batches, ranges), "range long, words binary, texts binary, text_ids binary, copies binary"
+    counts = count_words(texts.where("training")).checkpoint()
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct")).first()
+    spread = float(np.log10(total["tokens"] + 0.5 * (total["distinct"] + 1)))
+    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow().sort_by("word")
+    known = texts.sparkSession.sparkContext.broadcast((common["word"].to_numpy(), np.log10(common["n"].to_numpy() + 0.5)))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed, logs = known.value
+        for ids, words, first in _texts_of(batches):
+            at = np.minimum(np.searchsorted(listed, words), max(len(listed) - 1, 0))
+            hit = listed[at] == words if len(listed) else np.zeros(len(words), bool)
+            found = np.zeros(len(words))
+            found[hit] = logs[at[hit]]
+            hits = np.concatenate([[0], np.cumsum(hit)])[first]
+            rare = pa.ListArray.from_arrays(pa.array(first - hits, pa.int32()), pa.array(words[~hit]))
+            columns = [ids, pa.array(np.diff(first)), pa.array(np.diff(hits)), pa.array(np.add.reduceat(found, first[:-1])), rare]
+            yield pa.RecordBatch.from_arrays(columns, ["text_id", "n_tokens", "n_common", "logs", "rare"])
+
+    schema = "text_id long, n_tokens long, n_common long, logs double, rare array<long>"
+    scored = texts.select("text_id", "text").mapInArrow(look_up, schema).dropDuplicates(["text_id"]).checkpoint()
+    rare = scored.select("text_id", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("text_id").agg(
+        F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"), F.count("n").alias("n_rare")
     )
-    counted = dealt.groupBy("range").applyInPandas(
-        lambda rows: _count_words(rows, ranges), "part long, texts binary, tokens long, distinct long"
-    ).checkpoint()
-    total = counted.agg(F.sum("tokens"), F.sum("distinct")).first()
-    spread = float(np.log10(max((total[0] or 0) + 0.5 * ((total[1] or 0) + 1), 0.5)))
-    added = counted.groupBy("part").applyInPandas(_add_up, "text_id long, logs double, n_known long, n_tokens long")
-    return added.select(
-        "text_id", "n_tokens", "n_known", F.lit(total[0] or 0).cast("long").alias("train_tokens"),
-        (F.col("logs") - F.col("n_tokens") * spread).alias("base_score"),
+    logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - F.col("n_tokens") * spread
+    return scored.join(rare, "text_id", "left").select(
+        "text_id", "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        F.lit(total["tokens"]).cast("long").alias("train_tokens"), logs.alias("base_score"),
     )
 
 
@@ -313,8 +303,7 @@ def score_texts(docs: DataFrame, training: Column, ranks_path: str) -> DataFrame
     texts = texts.withColumn("text_id", F.xxhash64("text"))
 
     def pack_ids(column: pd.Series) -> pd.Series:
-        encoding = load_encoding(ranks_path)
-        return column.map(lambda text: encode(encoding, text).astype(np.uint32).tobytes())
+        return column.map(lambda text: encode(ranks_path, text).astype(np.uint32).tobytes())
 
     # Subwords are found once; counting, training and scoring read them again.
     ids = F.pandas_udf(pack_ids, "binary")("text").alias("ids")
