@@ -97,15 +97,20 @@ def reshard(docs: DataFrame, old_shard: str, path: str, shards: int = SHARDS, fi
 
     # Each shard is written as files of about ``file_bytes``, numbered on from file to file.
     files = 1 + sum(b[2] for b in found) // shards // file_bytes
+    # Blocks are dealt to a shard's files in turn, also where old shards are single blocks.
     rows: dict[tuple[int, int], int] = defaultdict(int)
+    file_of, dealt = {}, [0] * shards
     for i, number, _, n in found:
-        rows[target[i, number], number % files] += n
+        shard = target[i, number]
+        file_of[i, number] = dealt[shard] % files
+        dealt[shard] += 1
+        rows[shard, file_of[i, number]] += n
     base, used = {}, [0] * shards
     for shard, file in sorted(rows):
         base[shard, file] = used[shard]
         used[shard] += rows[shard, file]
     names = list(olds)
-    plan = [(names[i], b, target[i, b], b % files, base[target[i, b], b % files]) for i, b, *_ in found]
+    plan = [(names[i], b, target[i, b], file_of[i, b], base[target[i, b], file_of[i, b]]) for i, b, *_ in found]
     moves = spark.createDataFrame(plan, "old string, block int, shard int, file int, base long")
 
     kept = [c for c in docs.columns if c not in (old_shard, "shard", "slot")]
