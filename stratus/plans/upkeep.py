@@ -16,7 +16,7 @@ from stratus.operators.transform import split_rejects
 from stratus.plans import collection, loading
 from stratus.plans.operations import new_ledger_rows, store_over
 from stratus.schemas import FILE_KEY
-from stratus.sources.lake import current_files, export_day, lake_days, lake_files, read_lake, read_partition, stored_rows
+from stratus.sources.lake import current_files, day_folder, export_day, lake_days, read_partition, stored_rows
 from stratus.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -86,47 +86,64 @@ def compaction_plan(files: DataFrame, loaded: DataFrame, target_bytes: int = COM
     return small.withColumn("files", size).where("files > 1").drop("files")
 
 
-def compact_job(store: TableStore, lake_root: str, compacted_at: str, target_bytes: int = COMPACT_BYTES) -> DataFrame:
+def compact_job(
+    store: TableStore, lake_root: str, compacted_at: str, target_bytes: int = COMPACT_BYTES, lake: DataFrame | None = None
+) -> DataFrame:
     """Write the small files of each export day together, without loading a row twice or missing one.
 
     New files are written first, in a folder that no reader counts to the lake. One change then retires the old
     files, completes the new ones and lists those with loaded rows as loaded. Retired files stay on
     disk and are listed in ``retired_files``, to be deleted when no reader needs them. Returns per
     export day the files before and after, all rows, and the rows that the next load will still take.
+
+    Listing many files takes driver memory, so the old ones are listed once: by this job, or by the caller that
+    gives the ``lake`` as :func:`stored_rows` reads it. Files without rows are left alone.
     """
     spark = store.spark
-    before = current_files(lake_files(spark, lake_root), store).checkpoint(eager=True)
+    lake = stored_rows(spark, lake_root) if lake is None else lake
+    before = current_files(_file_rows(lake), store).checkpoint(eager=True)
     loaded = store.read_or_empty("loaded_files", schemas.LOADED_FILES_SCHEMA)
     plan = compaction_plan(before, loaded, target_bytes).checkpoint(eager=True)
-    days = sorted(row["day"] for row in plan.select("day").distinct().collect())
-    if days:
-        part = uuid.uuid4().hex[:12]
-        rows = stored_rows(spark, lake_root, *days).join(plan.drop("day"), FILE_KEY)
+    new = plan.select("day", "loaded", "bin").distinct().collect()
+    after = before
+    if new:
+        run = f"compact_{uuid.uuid4().hex[:12]}"
+        days = sorted({file["day"] for file in new})
+        rows = lake.where(LK.partition_date().cast("string").isin(days)).join(plan.drop("day"), FILE_KEY)
         folders = {"year": F.lpad("year", 4, "0"), "month": F.lpad("month", 2, "0"), "day": F.lpad("day", 2, "0"),
-                   "run": F.concat(F.lit(f"compact_{part}_"), F.when(F.col("loaded"), "loaded_").otherwise("pending_"), F.col("bin"))}
+                   "run": F.concat(F.lit(f"{run}_"), F.when(F.col("loaded"), "loaded_").otherwise("pending_"), F.col("bin"))}
         rows = rows.withColumns(folders).select(*schemas.OBSERVATION_COLUMNS, *folders)
         # All rows of a new file go to one task; files have a bounded size.
         rows.repartition(*folders).write.mode("append").partitionBy(*folders).parquet(lake_root)
-        written = lake_files(spark, f"{lake_root}/year=*/month=*/day=*/run=compact_{part}_*")
+        written = _file_rows(stored_rows(spark, lake_root, folders=[
+            f"{day_folder(lake_root, f['day'])}/run={run}_{'loaded' if f['loaded'] else 'pending'}_{f['bin']}" for f in new
+        ])).checkpoint(eager=True)
         done = F.lit(compacted_at).cast("timestamp_ntz")
         with store.change() as change:
-            change.append("compactions", spark.createDataFrame([(part,)], "id string"))
+            change.append("compactions", spark.createDataFrame([(run.removeprefix("compact_"),)], "id string"))
             change.append("retired_files", plan.select(*FILE_KEY, done.alias("retired_at")))
-            change.append("loaded_files", written.where(F.col("file_path").contains("_loaded_")).withColumn("loaded_at", done))
-    return compaction_report(store, lake_root, before)
+            added = written.where(F.col("file_path").contains("_loaded_"))
+            change.append("loaded_files", added.select(*FILE_KEY, done.alias("loaded_at")))
+        after = before.join(plan.select(*FILE_KEY), FILE_KEY, "left_anti").unionByName(written)
+    return compaction_report(store, before, after)
+
+
+def _file_rows(lake: DataFrame) -> DataFrame:
+    """The files that hold the rows of ``lake``, with their number of rows ``n``."""
+    return lake.groupBy(*FILE_KEY).agg(F.count(F.lit(1)).alias("n"))
 
 
-def compaction_report(store: TableStore, lake_root: str, before: DataFrame) -> DataFrame:
+def compaction_report(store: TableStore, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Counts per export day from the lake's files, with their rows ``n``, before and after a compaction."""
     day = export_day(F.col("file_path")).cast("date").alias("export_date")
-    now = current_files(read_lake(store.spark, lake_root).select(*FILE_KEY), store).groupBy(*FILE_KEY).agg(F.count(F.lit(1)).alias("n"))
     loaded = store.read_or_empty("loaded_files", schemas.LOADED_FILES_SCHEMA).select(*FILE_KEY).distinct()
-    files = now.join(loaded.withColumn("loaded", F.lit(True)), FILE_KEY, "left")
-    after = files.groupBy(day).agg(
+    files = after.join(loaded.withColumn("loaded", F.lit(True)), FILE_KEY, "left")
+    now = files.groupBy(day).agg(
         F.count(F.lit(1)).alias("files_after"), F.sum("n").alias("rows"),
         F.sum(F.when(F.col("loaded"), 0).otherwise(F.col("n"))).alias("pending_rows"),
     )
     counts = before.groupBy(day).agg(F.count(F.lit(1)).alias("files_before"))
-    return counts.join(after, "export_date").select("export_date", "files_before", "files_after", "rows", "pending_rows")
+    return counts.join(now, "export_date").select("export_date", "files_before", "files_after", "rows", "pending_rows")
 
 
 def retry_exports_job(store: TableStore, logged_at: str) -> DataFrame:

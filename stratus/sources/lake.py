@@ -33,9 +33,9 @@ def read_partition(spark: SparkSession, lake_root: str, *days: str) -> DataFrame
     return _read(spark, lake_root, [day_folder(lake_root, day) for day in days])
 
 
-def stored_rows(spark: SparkSession, lake_root: str, *days: str) -> DataFrame:
-    """Rows of the given export days with the types they are stored in, and their file's identity."""
-    return _with_file(spark, lake_root, [day_folder(lake_root, day) for day in days])
+def stored_rows(spark: SparkSession, lake_root: str, folders: list[str] | None = None) -> DataFrame:
+    """Rows of the lake, or of some of its folders, with the types they are stored in and their file's identity."""
+    return _with_file(spark, lake_root, folders or [lake_root])
 
 
 def _with_file(spark: SparkSession, lake_root: str, paths: list[str]) -> DataFrame:
