@@ -49,20 +49,30 @@ def _times(values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return (values.reshape(-1, values.shape[-1]) @ matrix).reshape(*values.shape[:2], -1)
 
 
+def _capped(values: np.ndarray) -> np.ndarray:
+    """At most 60, so that exp stays finite. Values are rarely above, and looking is faster than capping them all."""
+    return np.minimum(values, 60, out=values) if values.max() > 60 else values
+
+
+def _turned(values: np.ndarray) -> np.ndarray:
+    """Each window's matrix transposed, laid out anew: products of many small matrices are then several times faster."""
+    return np.ascontiguousarray(values.transpose(0, 2, 1))
+
+
 def log_chances(
     weights: dict[str, np.ndarray], base: np.ndarray, seen: np.ndarray, following: np.ndarray, first: int = 0
 ) -> np.ndarray:
     """Log probability of the ``following`` class after each place of the windows from ``first`` on."""
     x = weights["embed"][seen] + weights["place"]
     queries = _times(x[:, first:], weights["q"] * np.float32(WIDTH**-0.5))
-    attention = queries @ _times(x, weights["k"]).transpose(0, 2, 1)
+    attention = queries @ _turned(_times(x, weights["k"]))
     attention += _MASK[first:]
-    np.exp(np.minimum(attention, 60, out=attention), out=attention)
+    np.exp(_capped(attention), out=attention)
     read = attention @ _times(x, weights["v"])
     read /= attention @ np.ones((WINDOW, 1), np.float32)
     logits = _times(read, weights["out"])
     logits += base
-    np.minimum(logits, 60, out=logits)
+    _capped(logits)
     chosen = np.take_along_axis(logits, following[..., None], -1)[..., 0]
     return chosen - np.log(np.exp(logits, out=logits) @ np.ones(CLASSES, np.float32))
 
@@ -72,20 +82,21 @@ def gradient(weights: dict[str, np.ndarray], base: np.ndarray, seen: np.ndarray,
     scale = np.float32(WIDTH**-0.5)
     x = weights["embed"][seen] + weights["place"]
     q, k, v = _times(x, weights["q"] * scale), _times(x, weights["k"]), _times(x, weights["v"])
-    attention = q @ k.transpose(0, 2, 1)
+    attention = q @ _turned(k)
     attention += _MASK
-    np.exp(np.minimum(attention, 60, out=attention), out=attention)
+    np.exp(_capped(attention), out=attention)
     attention /= attention @ np.ones((WINDOW, 1), np.float32)
     read = attention @ v
     error = _times(read, weights["out"])
     error += base
-    np.exp(np.minimum(error, 60, out=error), out=error)
+    np.exp(_capped(error), out=error)
     error = error.reshape(-1, CLASSES)
-    known = following.ravel() >= 0
+    following = following.ravel()
+    known = following >= 0
     error *= (known / (error @ np.ones(CLASSES, np.float32)))[:, None].astype(np.float32)
-    error[np.flatnonzero(known), following.ravel()[known]] -= 1
-    d_read = (error @ weights["out"].T).reshape(read.shape)
-    d_scores = d_read @ v.transpose(0, 2, 1)
+    error[np.flatnonzero(known), following[known]] -= 1
+    d_read = (error @ np.ascontiguousarray(weights["out"].T)).reshape(read.shape)
+    d_scores = d_read @ _turned(v)
     # What a place read, times its slope, is the mean slope of its attention.
     d_scores -= (d_read * read).sum(-1, keepdims=True)
     d_scores *= attention
