@@ -12,11 +12,13 @@ CLASSES = 128
 WINDOW = 64
 STRIDE = 32
 WIDTH = 16
-TOGETHER = 16  # windows worked on at once; their logits stay in the processor's cache
+TOGETHER = 32  # windows worked on at once; their logits stay in the processor's cache
+NEAR = 256  # rows of a long product that are multiplied at once
 
 _SHAPES = {"embed": (CLASSES, WIDTH), "place": (WINDOW, WIDTH), "q": (WIDTH, WIDTH), "k": (WIDTH, WIDTH), "v": (WIDTH, WIDTH), "out": (WIDTH, CLASSES)}
 N_WEIGHTS = sum(a * b for a, b in _SHAPES.values())
 _MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+_ONES = np.ones(CLASSES, np.float32)
 
 
 def first_weights() -> np.ndarray:
@@ -59,54 +61,85 @@ def _turned(values: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(values.transpose(0, 2, 1))
 
 
+def _crossed(narrow: np.ndarray, wide: np.ndarray) -> np.ndarray:
+    """``narrow.T @ wide``, added up over stretches of rows that stay in the processor's nearest cache."""
+    return sum(narrow[at : at + NEAR].T @ wide[at : at + NEAR] for at in range(0, len(narrow), NEAR))
+
+
+def _projected(weights: dict[str, np.ndarray], x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Queries, keys and values of ``x``; values end with a one, so that reading them adds up the attention too."""
+    values = np.ones((*x.shape[:2], WIDTH + 1), np.float32)
+    values[..., :WIDTH] = _times(x, weights["v"])
+    return _times(x, weights["q"] * np.float32(WIDTH**-0.5)), _times(x, weights["k"]), values
+
+
+def placed(weights: dict[str, np.ndarray]) -> list[np.ndarray]:
+    """Queries, keys and values of every class at every place, to look up for many windows."""
+    parts = _projected(weights, weights["place"][:, None] + weights["embed"])
+    return [part.reshape(WINDOW * CLASSES, -1) for part in parts]
+
+
+def _attend(queries: np.ndarray, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the last places of the windows read, the sums of their attention, and the attention before division."""
+    attention = queries @ _turned(keys)
+    attention += _MASK[WINDOW - queries.shape[1] :]
+    np.exp(_capped(attention), out=attention)
+    read = attention @ values
+    total = read[..., WIDTH:]
+    return read[..., :WIDTH] / total, total, attention
+
+
 def log_chances(
-    weights: dict[str, np.ndarray], base: np.ndarray, seen: np.ndarray, following: np.ndarray, first: int = 0
+    weights: dict[str, np.ndarray], base: np.ndarray, seen: np.ndarray, following: np.ndarray, first: int = 0,
+    tables: list[np.ndarray] | None = None,
 ) -> np.ndarray:
-    """Log probability of the ``following`` class after each place of the windows from ``first`` on."""
-    x = weights["embed"][seen] + weights["place"]
-    queries = _times(x[:, first:], weights["q"] * np.float32(WIDTH**-0.5))
-    attention = queries @ _turned(_times(x, weights["k"]))
-    attention += _MASK[first:]
-    np.exp(_capped(attention), out=attention)
-    read = attention @ _times(x, weights["v"])
-    read /= attention @ np.ones((WINDOW, 1), np.float32)
-    logits = _times(read, weights["out"])
-    logits += base
+    """Log probability of the ``following`` class after each place of the windows from ``first`` on.
+
+    ``tables`` are those of :func:`placed`, if there are more windows to come.
+    """
+    queries, keys, values = tables or placed(weights)
+    at = seen + np.arange(0, WINDOW * CLASSES, CLASSES)
+    read, _, _ = _attend(queries.take(at[:, first:], 0), keys.take(at, 0), values.take(at, 0))
+    logits = read.reshape(-1, WIDTH) @ weights["out"]
+    logits += base.reshape(-1, CLASSES)
     _capped(logits)
-    chosen = np.take_along_axis(logits, following[..., None], -1)[..., 0]
-    return chosen - np.log(np.exp(logits, out=logits) @ np.ones(CLASSES, np.float32))
+    chosen = logits.ravel().take(np.arange(0, logits.size, CLASSES) + following.ravel())
+    return (chosen - np.log(np.exp(logits, out=logits) @ _ONES)).reshape(following.shape)
 
 
 def gradient(weights: dict[str, np.ndarray], base: np.ndarray, seen: np.ndarray, following: np.ndarray) -> np.ndarray:
     """Gradient of the summed log loss, flat like the weights; places followed by -1 have no loss."""
-    scale = np.float32(WIDTH**-0.5)
-    x = weights["embed"][seen] + weights["place"]
-    q, k, v = _times(x, weights["q"] * scale), _times(x, weights["k"]), _times(x, weights["v"])
-    attention = q @ _turned(k)
-    attention += _MASK
-    np.exp(_capped(attention), out=attention)
-    attention /= attention @ np.ones((WINDOW, 1), np.float32)
-    read = attention @ v
-    error = _times(read, weights["out"])
-    error += base
+    x = weights["embed"].take(seen, 0)
+    x += weights["place"]
+    q, k, v = _projected(weights, x)
+    read, total, attention = _attend(q, k, v)
+    flat_x, flat_read, following = x.reshape(-1, WIDTH), read.reshape(-1, WIDTH), following.ravel()
+    error = flat_read @ weights["out"]
+    error += base.reshape(-1, CLASSES)
     np.exp(_capped(error), out=error)
-    error = error.reshape(-1, CLASSES)
-    following = following.ravel()
-    known = following >= 0
-    error *= (known / (error @ np.ones(CLASSES, np.float32)))[:, None].astype(np.float32)
-    error[np.flatnonzero(known), following[known]] -= 1
-    d_read = (error @ np.ascontiguousarray(weights["out"].T)).reshape(read.shape)
-    d_scores = d_read @ _turned(v)
+    # Errors stay multiplied by the sum of their row; the narrow arrays beside them are divided by it instead.
+    sums = error @ _ONES
+    known = np.flatnonzero(following >= 0)
+    error.ravel()[known * CLASSES + following[known]] -= sums[known]
+    share = ((following >= 0) / sums).astype(np.float32)[:, None]
+    d_out = _crossed(flat_read * share, error)
+    d_read = error @ np.ascontiguousarray(weights["out"].T)
+    d_read *= share / total.reshape(-1, 1)
     # What a place read, times its slope, is the mean slope of its attention.
-    d_scores -= (d_read * read).sum(-1, keepdims=True)
+    slopes = np.empty((*seen.shape, WIDTH + 1), np.float32)
+    slopes[..., :WIDTH] = d_read = d_read.reshape(read.shape)
+    slopes[..., WIDTH] = -np.einsum("nij,nij->ni", d_read, read)
+    d_scores = slopes @ _turned(v)
     d_scores *= attention
-    d_q, d_k, d_v = d_scores @ k * scale, d_scores.transpose(0, 2, 1) @ q, attention.transpose(0, 2, 1) @ d_read
-    d_x = _times(d_q, weights["q"].T) + _times(d_k, weights["k"].T) + _times(d_v, weights["v"].T)
-    one_hot = np.zeros((seen.size, CLASSES), np.float32)
-    one_hot[np.arange(seen.size), seen.ravel()] = 1
-    flat_x = x.reshape(-1, WIDTH)
-    parts = [one_hot.T @ d_x.reshape(-1, WIDTH), d_x.sum(0), *(flat_x.T @ d.reshape(-1, WIDTH) for d in (d_q, d_k, d_v)), read.reshape(-1, WIDTH).T @ error]
-    return np.concatenate([part.ravel() for part in parts])
+    slopes = np.empty((*seen.shape, 3 * WIDTH), np.float32)
+    np.matmul(d_scores, k * np.float32(WIDTH**-0.5), out=slopes[..., :WIDTH])
+    np.matmul(d_scores.transpose(0, 2, 1), q, out=slopes[..., WIDTH : 2 * WIDTH])
+    np.matmul(attention.transpose(0, 2, 1), d_read, out=slopes[..., 2 * WIDTH :])
+    slopes = slopes.reshape(-1, 3 * WIDTH)
+    d_x = slopes @ np.concatenate([weights[name].T for name in "qkv"])
+    d_embed = np.bincount((seen.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).ravel(), d_x.ravel(), CLASSES * WIDTH)
+    d_matrices = np.split(_crossed(flat_x, slopes), 3, 1)
+    return np.concatenate([part.ravel() for part in (d_embed.astype(np.float32), d_x.reshape(x.shape).sum(0), *d_matrices, d_out)])
 
 
 class Trainer:

@@ -30,7 +30,8 @@ END_ID = 2
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 LONG_SPACE_FROM = 50_000
 LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_SPACE_FROM)
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Possessive quantifiers split as plain ones would here, in less time.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 def _ranks(path: str) -> dict[bytes, int]:

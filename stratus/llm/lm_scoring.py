@@ -32,7 +32,7 @@ MOST_FREQUENT = 1 << 12  # in any corpus, as tasks hold the table of pairs
 FIRST_TEXTS = 600  # different texts that all tasks' training starts from
 TASK_IDS = 1 << 21  # ids that a training task has at least, if there are as many
 BATCH = 64
-SCORED = 16  # windows scored together; their logits stay in the processor's cache
+SCORED = 32  # windows scored together; their logits stay in the processor's cache
 COMMON_WORDS = 1 << 20  # whose counts every task holds, in some 16 MB
 GATHERED_WORDS = 1 << 22
 END_WORD = np.uint64(0x9E3779B97F4A7C15)
@@ -97,13 +97,14 @@ class SubwordModel:
             first.append(start)
         seen, following, owner, first = map(np.concatenate, (seen, following, owner, first))
         weights = attention.unpack(self.weights)
+        tables = attention.placed(weights)
         for start in (0, WINDOW - attention.STRIDE):
             chosen = np.flatnonzero(first == start)
             for k in range(0, len(chosen), SCORED):
                 part = chosen[k : k + SCORED]
                 wanted = following[part, start:]
                 logs = attention.log_chances(
-                    weights, self.base[seen[part, start:]], self.classes[seen[part]], np.maximum(wanted, 0), start
+                    weights, self.base[seen[part, start:]], self.classes[seen[part]], np.maximum(wanted, 0), start, tables
                 )
                 logs = np.where(wanted >= 0, logs, 0).sum(1, dtype=float) / np.log(10)
                 totals += np.bincount(owner[part], logs, len(texts))
@@ -270,10 +271,13 @@ def word_scores(texts: DataFrame) -> DataFrame:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed, logs = known.value
         for ids, words, first in _texts_of(batches):
-            at = np.minimum(np.searchsorted(listed, words), max(len(listed) - 1, 0))
-            hit = listed[at] == words if len(listed) else np.zeros(len(words), bool)
-            found = np.zeros(len(words))
+            # Each word is looked up once for a run of texts.
+            distinct, place = np.unique(words, return_inverse=True)
+            at = np.minimum(np.searchsorted(listed, distinct), max(len(listed) - 1, 0))
+            hit = listed[at] == distinct if len(listed) else np.zeros(len(distinct), bool)
+            found = np.zeros(len(distinct))
             found[hit] = logs[at[hit]]
+            hit, found = hit[place], found[place]
             hits = np.concatenate([[0], np.cumsum(hit)])[first]
             rare = pa.ListArray.from_arrays(pa.array(first - hits, pa.int32()), pa.array(words[~hit]))
             columns = [ids, pa.array(np.diff(first)), pa.array(np.diff(hits)), pa.array(np.add.reduceat(found, first[:-1])), rare]

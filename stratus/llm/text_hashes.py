@@ -7,6 +7,7 @@ lower case. Hashes have 64 bits.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,18 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+@lru_cache(maxsize=1)
+def _chunk_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(CHUNK_BYTES)
+
+
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers 1 to ``n`` of the odd step, and 0 to ``n`` - 1 of its inverse, modulo 2**64."""
+    inverse = np.full(n, pow(int(_STEP), -1, 1 << 64), np.uint64)
+    inverse[:1] = 1
+    return np.multiply.accumulate(np.full(n, _STEP)), np.multiply.accumulate(inverse)
+
+
 def text_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First row, bytes and row offsets of runs of texts of half a MB or one text; nulls are empty texts."""
     column = pc.fill_null(column, "").cast(pa.large_string())
@@ -50,13 +63,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
     if not len(starts):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    lengths = stops - starts
-    powers = np.multiply.accumulate(np.full(int(lengths.max()), _STEP | np.uint64(1)))
-    letters = np.flatnonzero(inside)
-    firsts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-    within = np.arange(len(letters)) - np.repeat(firsts, lengths)
-    hashes = np.add.reduceat(_BYTE[data[letters]] * powers[within], firsts)
-    return mixed(hashes + lengths.astype(np.uint64)), np.searchsorted(starts, offsets)
+    # A word's bytes are weighed by their place in the data; its start then takes that place out of their sum.
+    powers, inverse = _chunk_powers() if len(data) <= CHUNK_BYTES else _powers(len(data))
+    terms = _BYTE[data]
+    terms *= powers[: len(data)]
+    sums = np.cumsum(terms)
+    hashes = (sums[stops - 1] - sums[starts] + terms[starts]) * inverse[starts]
+    return mixed(hashes + (stops - starts).astype(np.uint64)), np.searchsorted(starts, offsets)
 
 
 def distinct(values: np.ndarray) -> np.ndarray:
