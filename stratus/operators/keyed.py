@@ -49,23 +49,25 @@ def apply_upsert(
 
     Target columns not in ``columns`` keep their values. With ``insert``, winners whose key the
     target lacks become new rows holding only the supplied columns. Target rows with a NULL or
-    unmatched key are unchanged. ``winners`` must have one row per key.
+    unmatched key are unchanged. ``winners`` must have one row per key, which is never NULL.
     """
     cols = [c for c in columns if c != key]
     w = winners.select(F.col(key), F.lit(True).alias("__hit"), *[F.col(c).alias(f"__w_{c}") for c in cols])
+    out = list(target.columns)
+    if insert:
+        # New keys join as rows without values, so that the winners' wide rows are found and moved only once.
+        target_keys = target.select(key).where(F.col(key).isNotNull()).distinct()
+        target = target.unionByName(winners.select(key).distinct().join(target_keys, key, "left_anti"), allowMissingColumns=True)
+        out += [c for c in cols if c not in out]
+        target = target.select("*", *[F.lit(None).cast(winners.schema[c].dataType).alias(c) for c in out if c not in target.columns])
     joined = target.join(w, key, "left")
     out_cols = []
-    for c in target.columns:
+    for c in out:
         if c in cols:
             out_cols.append(F.when(F.col("__hit"), F.col(f"__w_{c}")).otherwise(F.col(c)).alias(c))
         else:
             out_cols.append(F.col(c))
-    updated = joined.select(*out_cols)
-    if not insert:
-        return updated
-    target_keys = target.select(key).where(F.col(key).isNotNull()).distinct()
-    new = winners.join(target_keys, key, "left_anti").select(key, *cols)
-    return updated.unionByName(new, allowMissingColumns=True)
+    return joined.select(*out_cols)
 
 
 def upsert_documents(store: DataFrame, docs: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:
@@ -76,7 +78,8 @@ def upsert_documents(store: DataFrame, docs: DataFrame, key: str, order: Sequenc
 
 def update_documents(store: DataFrame, updates: DataFrame, on: str, upsert: bool = False) -> DataFrame:
     """Apply one update row per key to every matching document; optionally insert unmatched."""
-    return apply_upsert(store, updates, on, updates.columns, insert=upsert)
+    known = apply_upsert(store, updates.where(F.col(on).isNotNull()), on, updates.columns, insert=upsert)
+    return known.unionByName(updates.where(F.col(on).isNull()), allowMissingColumns=True) if upsert else known
 
 
 def merge_upsert(target: DataFrame, source: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:

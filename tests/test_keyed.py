@@ -110,3 +110,18 @@ def test_merge_counts_for_two_overlapping_keys(spark):
     assert (s.staging_rows, s.new_records, s.updated_records, s.total_records) == (2, 1, 1, 3)
     merged = sorted(map(tuple, K.merge_upsert(target, source, "job_id", ["v"]).collect()))
     assert merged == [("a", 1.0), ("b", 3.0), ("c", 4.0)]
+
+
+def test_upsert_finds_winners_once(spark):
+    store = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), (None, 3, "z")], "k string, v int, kept string")
+    source = spark.createDataFrame([("a", 7), ("a", 8), ("b", 9), (None, 5)], "k string, v int")
+    merged = K.apply_upsert(store, K.pick_winners(source, "k", ["v"]), "k", ["k", "v"])
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("max(struct(") == 1
+    assert sorted(map(tuple, merged.collect()), key=str) == sorted([("a", 8, "x"), ("a", 8, "y"), (None, 3, "z"), ("b", 9, None)], key=str)
+
+
+def test_updates_without_a_key_are_inserted_only(spark):
+    store = spark.createDataFrame([("a", 1), (None, 2)], "k string, v int")
+    updates = spark.createDataFrame([("a", 7, True), (None, 8, False), ("b", 9, True)], "k string, v int, added boolean")
+    rows = K.update_documents(store, updates, "k", upsert=True).collect()
+    assert sorted(map(tuple, rows), key=str) == sorted([("a", 7, True), (None, 2, None), (None, 8, False), ("b", 9, True)], key=str)
