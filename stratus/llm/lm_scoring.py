@@ -79,7 +79,7 @@ class SubwordModel:
         np.add.at(after.T, self.classes, pairs.T)
         within = (pairs + 5 * share / totals[self.classes]) / (after[:, self.classes] + 5)
         self.within = np.log10(within).astype(np.float32)
-        self.base = np.log((after + 20 * totals / totals.sum()) / (after.sum(1, keepdims=True) + 20)).astype(np.float32)
+        self.base = np.log2((after + 20 * totals / totals.sum()) / (after.sum(1, keepdims=True) + 20)).astype(np.float32)
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """log10 probability of each id sequence after its first id."""
@@ -102,10 +102,8 @@ class SubwordModel:
             chosen = np.flatnonzero(first == start)
             for k in range(0, len(chosen), SCORED):
                 part = chosen[k : k + SCORED]
-                wanted = following[part, start:]
-                logs = attention.log_chances(
-                    weights, self.base[seen[part, start:]], self.classes[seen[part]], np.maximum(wanted, 0), start, tables
-                )
+                wanted, base = following[part, start:], self.base.take(seen[part, start:], 0)
+                logs = attention.log_chances(weights, base, self.classes.take(seen[part]), np.maximum(wanted, 0), start, tables)
                 logs = np.where(wanted >= 0, logs, 0).sum(1, dtype=float) / np.log(10)
                 totals += np.bincount(owner[part], logs, len(texts))
         return totals
